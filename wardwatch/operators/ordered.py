@@ -253,3 +253,57 @@ def fill_backward(df: DataFrame, cols: list[str], panel: Panel = ICU) -> DataFra
 def fill_forward_backward(df: DataFrame, cols: list[str], panel: Panel = ICU) -> DataFrame:
     """Forward fill, then leading gaps from the entity's first present value."""
     return _scan(df, cols, panel, forward=True, backward=False, lead_fill=True)
+
+
+def fill_global(df: DataFrame, cols: list[str], panel: Panel = ICU, buckets: int = 1024,
+                head: bool = True) -> DataFrame:
+    """Forward then backward fill down the whole table in (entity, time, tiebreak) order.
+
+    Values cross entities.  Computed in three balanced levels, never as one
+    unpartitioned window: (1) forward fill inside each entity (hot entities
+    chunked as above); (2) each entity's leading gaps take the last present
+    value of the entities before it, from a one-row-per-entity summary
+    scanned in entity-range buckets plus a carry over at most ``buckets``
+    bucket rows; (3) the table's leading gap takes the first present value
+    of the whole table (one aggregation), unless ``head`` is False.  The
+    entity key must be numeric.
+    """
+    e = F.col(panel.entity)
+    within = fill_forward(df, cols, panel)
+    keyed = {c: F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in panel.order], F.col(c).alias("v")))
+             for c in cols}
+    summary = df.groupBy(panel.entity).agg(*[F.max(keyed[c]).alias(f"_l_{c}") for c in cols])
+    summary = summary.select(panel.entity, *[F.col(f"_l_{c}.v").alias(f"_l_{c}") for c in cols])
+    bounds = df.agg(F.min(e).alias("lo"), F.max(e).alias("hi")).first()
+    if bounds["lo"] is None:
+        return within
+    lo, span = int(bounds["lo"]), int(bounds["hi"]) - int(bounds["lo"]) + 1
+    nb = max(1, min(buckets, span))
+    summary = summary.withColumn("_b", F.floor((e - F.lit(lo)) * F.lit(nb) / F.lit(span)).cast("long"))
+    wb = Window.partitionBy("_b").orderBy(panel.entity)
+    prev_in_bucket = wb.rowsBetween(Window.unboundedPreceding, -1)
+    local = summary.withColumns({f"_p_{c}": F.last(f"_l_{c}", ignorenulls=True).over(prev_in_bucket)
+                                 for c in cols})
+    by_bucket = summary.groupBy("_b").agg(*[
+        F.max(F.when(F.col(f"_l_{c}").isNotNull(), F.struct(e.alias("k"), F.col(f"_l_{c}").alias("v")))).alias(f"_bl_{c}")
+        for c in cols])
+    # at most ``buckets`` rows: a single ordered partition is bounded
+    prev_bucket = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry_b = by_bucket.select("_b", *[F.last(f"_bl_{c}.v", ignorenulls=True).over(prev_bucket).alias(f"_bc_{c}")
+                                       for c in cols])
+    carry = local.join(F.broadcast(carry_b), "_b", "left").select(
+        panel.entity, *[F.coalesce(f"_p_{c}", f"_bc_{c}").alias(f"_carry_{c}") for c in cols])
+    head_key = {c: F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in panel.id_cols], F.col(c).alias("v")))
+                for c in cols}
+    heads = {c: None for c in cols}
+    if head:
+        first = df.agg(*[F.min(head_key[c]).alias(c) for c in cols]).first()
+        heads = {c: (first[c]["v"] if first[c] is not None else None) for c in cols}
+    out = within.join(carry, on=panel.entity, how="left")
+    final = {}
+    for c in cols:
+        v = F.coalesce(F.col(c), F.col(f"_carry_{c}"))
+        if heads[c] is not None:
+            v = F.coalesce(v, F.lit(heads[c]))
+        final[c] = v
+    return out.withColumns(final).drop(*[f"_carry_{c}" for c in cols])
