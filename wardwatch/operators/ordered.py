@@ -183,19 +183,19 @@ def _scan(df: DataFrame, cols: list[str], panel: Panel, forward: bool, backward:
     local = {}
     for c in cols:
         x = F.col(c)
-        if forward:
-            v = F.last(x, ignorenulls=True).over(run_f)
-            if lead_fill:
-                v = F.coalesce(v, F.first(x, ignorenulls=True).over(whole))
-        else:
-            v = x
+        v = F.last(x, ignorenulls=True).over(run_f) if forward else x
         if backward:
             v = F.coalesce(v, F.last(x, ignorenulls=True).over(run_b))
         local[f"_loc_{c}"] = v
+        if lead_fill:
+            # first present value of the chunk; used only when nothing comes earlier
+            local[f"_lead_{c}"] = F.first(x, ignorenulls=True).over(whole)
     out = df.withColumns(local)
+    temp = [k for k in local]
     if params is None:
-        return out.withColumns({c: F.col(f"_loc_{c}") for c in cols}).drop(
-            *[f"_loc_{c}" for c in cols])
+        final = {c: (F.coalesce(F.col(f"_loc_{c}"), F.col(f"_lead_{c}")) if lead_fill else F.col(f"_loc_{c}"))
+                 for c in cols}
+        return out.withColumns(final).drop(*temp)
     hot = df.join(F.broadcast(params.select(panel.entity)), on=panel.entity, how="left_semi")
     carry = _carry_table(hot, cols, panel, forward, backward, lead_fill)
     out = out.join(carry, on=[panel.entity, "_chunk"], how="left")
@@ -205,11 +205,11 @@ def _scan(df: DataFrame, cols: list[str], panel: Panel, forward: bool, backward:
         if forward:
             v = F.coalesce(v, F.col(f"_cf_{c}"))
             if lead_fill:
-                v = F.coalesce(v, F.col(f"_ce_{c}"))
+                v = F.coalesce(v, F.col(f"_lead_{c}"), F.col(f"_ce_{c}"))
         if backward:
             v = F.coalesce(v, F.col(f"_cb_{c}"))
         final[c] = v
-    drop = [x for x in out.columns if x.startswith(("_loc_", "_cf_", "_cb_", "_ce_"))]
+    drop = [x for x in out.columns if x.startswith(("_loc_", "_lead_", "_cf_", "_cb_", "_ce_"))]
     return out.withColumns(final).drop(*drop, "_chunk")
 
 

@@ -24,6 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wardwatch.sources.stores import job_folder
 from wardwatch.spec import VITALS
@@ -78,7 +79,13 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, p
 
 def hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Readings, mean, min and max per (patient, measure, hour) from all batches so far."""
-    p = spark.read.parquet(os.path.join(out_dir, "partials"))
+    path = os.path.join(out_dir, "partials")
+    try:
+        p = spark.read.parquet(path)
+    except AnalysisException:
+        # no batch has run yet
+        p = spark.createDataFrame([], "Patient_ID long, measure string, hour_start timestamp_ntz, n long, "
+                                      "s double, lo double, hi double")
     agg = p.groupBy("Patient_ID", "measure", "hour_start").agg(
         F.sum("n").alias("readings"), F.sum("s").alias("_s"), F.min("lo").alias("min_value"),
         F.max("hi").alias("max_value"))
@@ -97,3 +104,16 @@ def bedside_hourly_vitals(spark: SparkSession, folder: str, work_dir: str | None
               pattern="bedside_feed.parquet")
     q.awaitTermination()
     return hourly_summary(spark, os.path.join(work, "out"))
+
+
+# The final hourly summary over the whole feed, as reference SQL.
+BEDSIDE_HOURLY_VITALS_SQL = """
+WITH once AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY received_at) AS k
+                             FROM bedside_feed) WHERE k = 1),
+named AS (SELECT *, CASE lower(trim(measure)) {cases} END AS vital FROM once)
+SELECT Patient_ID, vital AS measure, CAST(date_trunc('hour', measured_at) AS TIMESTAMP) AS hour_start,
+       CAST(count(*) AS BIGINT) AS readings, avg(value) AS mean_value, min(value) AS min_value,
+       max(value) AS max_value
+FROM named WHERE vital IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY 1, 2, 3
+""".format(cases=" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in CANONICAL.items()))
