@@ -288,7 +288,8 @@ def constrained_threshold(scored: DataFrame, groups: list[str] = GROUPS, grid: l
 
 def confusion_at(scored: DataFrame, thresholds: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
     """Confusion counts at each group's own threshold (one row per group in ``thresholds``)."""
-    at = scored.join(thresholds.select(*groups, "threshold"), on=groups, how="inner")
+    keys = [g for g in groups if g in thresholds.columns]
+    at = scored.join(thresholds.select(*keys, "threshold"), on=keys, how="inner")
     pred = F.col("score") >= F.col("threshold")
     y = F.col("label") == 1
     return at.groupBy(*groups).agg(F.count_if(~y & ~pred).alias("tn"), F.count_if(~y & pred).alias("fp"),

@@ -44,7 +44,7 @@ class TreePreset:
         return GBTClassifier(featuresCol=features, labelCol=label, weightCol=weight, maxIter=self.trees,
                              maxDepth=self.depth, stepSize=self.rate, subsamplingRate=self.subsample,
                              featureSubsetStrategy=self.feature_subset, minInstancesPerNode=self.min_rows,
-                             minInfoGain=self.min_gain, seed=self.seed, maxBins=64)
+                             minInfoGain=self.min_gain, seed=self.seed, cacheNodeIds=True)
 
 
 # The three ensemble members: 300 trees of depth 8 at rate 0.05.  The first

@@ -138,17 +138,20 @@ def over_entities(df: DataFrame, build: Callable[[WindowSpec], dict[str, Column]
     piece = max(_conf_int(spark, CHUNK_ROWS_CONF, DEFAULT_CHUNK_ROWS), lookback, 1)
     cols = df.columns
     hot = _hot_positions(df, panel, params)
-    body = hot.select(*cols, F.floor(F.col("_g") / piece).alias("_piece"),
+    body = hot.select(*cols, "_g", F.floor(F.col("_g") / piece).alias("_piece"),
                       F.lit(False).alias("_halo"))
     halo = hot.where(F.pmod(F.col("_g"), F.lit(piece)) >= piece - lookback).select(
-        *cols, (F.floor(F.col("_g") / piece) + 1).alias("_piece"), F.lit(True).alias("_halo"))
+        *cols, "_g", (F.floor(F.col("_g") / piece) + 1).alias("_piece"), F.lit(True).alias("_halo"))
     normal = df.join(F.broadcast(params.select(panel.entity)), on=panel.entity, how="left_anti")
-    normal = normal.select(*cols, F.lit(0).cast("long").alias("_piece"), F.lit(False).alias("_halo"))
+    normal = normal.select(*cols, F.lit(None).cast("long").alias("_g"), F.lit(0).cast("long").alias("_piece"),
+                           F.lit(False).alias("_halo"))
     parts = normal.unionByName(body)
     if lookback > 0:
         parts = parts.unionByName(halo)
-    out = parts.withColumns(build(entity_window(panel, ["_piece"])))
-    return out.where(~F.col("_halo")).drop("_piece", "_halo")
+    # ties in (time, tiebreak) keep the order their positions were given in
+    w = Window.partitionBy(panel.entity, "_piece").orderBy(*_asc(panel), F.col("_g"))
+    out = parts.withColumns(build(w))
+    return out.where(~F.col("_halo")).drop("_g", "_piece", "_halo")
 
 
 def with_position(df: DataFrame, name: str = "position", panel: Panel = ICU) -> DataFrame:

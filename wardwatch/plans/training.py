@@ -57,11 +57,12 @@ def evaluate_scores(scored: DataFrame, groups: list[str], threshold=None) -> Dat
     else:
         th = scored.select(*groups).distinct().withColumn("threshold", F.lit(float(threshold)))
     cm = metrics.confusion_at(scored, th, groups)
+    th = th.select(*[g for g in groups if g in th.columns], "threshold")
     r = metrics.rates(*[F.col(x) for x in ("tn", "fp", "fn", "tp")])
     tn, fp = F.col("tn"), F.col("fp")
     out = cm.select(*groups, "tn", "fp", "fn", "tp", *[v.alias(k) for k, v in r.items()],
                     F.when(tn + fp == 0, 0.0).otherwise(tn / (tn + fp)).alias("specificity"))
-    return cur.join(th, groups).join(out, groups)
+    return cur.join(th, [g for g in groups if g in th.columns]).join(out, groups)
 
 
 def _split_frames(df: DataFrame, assignment: DataFrame):
