@@ -32,7 +32,9 @@ PAIRS = [
     (featuring.clinical_scores, featuring.CLINICAL_SCORES_SQL),
     (featuring.missingness_features, featuring.MISSINGNESS_FEATURES_SQL),
     (featuring.time_features, featuring.TIME_FEATURES_SQL),
+    (featuring.sequence_windows, featuring.SEQUENCE_WINDOWS_SQL),
     (featuring.sequence_last_step, featuring.SEQUENCE_LAST_STEP_SQL),
+    (featuring.feature_matrix, featuring.FEATURE_MATRIX_SQL),
     (featuring.latest_observation, featuring.LATEST_OBSERVATION_SQL),
     (featuring.entity_timeline, featuring.ENTITY_TIMELINE_SQL),
     (splitting.entity_labels, splitting.ENTITY_LABELS_SQL),
@@ -55,6 +57,7 @@ PAIRS = [
     (evaluation.weighted_ensemble, evaluation.WEIGHTED_ENSEMBLE_SQL),
     (evaluation.threshold_label, evaluation.THRESHOLD_LABEL_SQL),
     (evaluation.risk_band, evaluation.RISK_BAND_SQL),
+    (evaluation.warning_lead_time, evaluation.WARNING_LEAD_TIME_SQL),
     (bedside.bedside_hourly_vitals, bedside.BEDSIDE_HOURLY_VITALS_SQL),
 ]
 
@@ -78,6 +81,7 @@ WINDOWED = [
     (featuring.lag_features, featuring.LAG_FEATURES_SQL),
     (featuring.rolling_stats, featuring.ROLLING_STATS_SQL),
     (featuring.entity_timeline, featuring.ENTITY_TIMELINE_SQL),
+    (featuring.sequence_windows, featuring.SEQUENCE_WINDOWS_SQL),
 ]
 
 

@@ -413,3 +413,18 @@ def label_scores(scores: DataFrame, threshold: float = 0.5, key: str = "score_id
 def band_scores(scores: DataFrame, key: str = "score_id") -> DataFrame:
     s = scores.where(F.col("score").isNotNull() & ~F.isnan("score"))
     return s.select(key, risk_band(F.col("score")).alias("band"))
+
+
+def warning_lead_time(scores: DataFrame, hours: DataFrame, threshold: float = 0.5, panel: Panel = ICU,
+                      groups: list[str] = GROUPS) -> DataFrame:
+    """Per (run, model, entity) that became positive: hours between the first
+    alert (first scored hour at or above the threshold) and the first positive
+    hour; negative when the alert came late, NULL when no alert was raised."""
+    s = scores.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    alerts = s.groupBy(*groups, panel.entity).agg(
+        F.min(F.when(F.col("score") >= F.lit(threshold), F.col(panel.time))).alias("first_alert"))
+    onset = onset_times(hours, panel)
+    out = alerts.join(onset, on=panel.entity, how="inner")
+    return out.select(*groups, panel.entity, "first_alert", "onset",
+                      (F.col("onset") - F.col("first_alert")).alias("lead_hours"))
+

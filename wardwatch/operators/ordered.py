@@ -277,7 +277,10 @@ def fill_global(df: DataFrame, cols: list[str], panel: Panel = ICU, buckets: int
              for c in cols}
     summary = df.groupBy(panel.entity).agg(*[F.max(keyed[c]).alias(f"_l_{c}") for c in cols])
     summary = summary.select(panel.entity, *[F.col(f"_l_{c}.v").alias(f"_l_{c}") for c in cols])
-    bounds = df.agg(F.min(e).alias("lo"), F.max(e).alias("hi")).first()
+    head_key = {c: F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in panel.id_cols], F.col(c).alias("v")))
+                for c in cols}
+    heads_aggs = [F.min(head_key[c]).alias(f"_h_{c}") for c in cols] if head else []
+    bounds = df.agg(F.min(e).alias("lo"), F.max(e).alias("hi"), *heads_aggs).first()
     if bounds["lo"] is None:
         return within
     lo, span = int(bounds["lo"]), int(bounds["hi"]) - int(bounds["lo"]) + 1
@@ -296,12 +299,9 @@ def fill_global(df: DataFrame, cols: list[str], panel: Panel = ICU, buckets: int
                                        for c in cols])
     carry = local.join(F.broadcast(carry_b), "_b", "left").select(
         panel.entity, *[F.coalesce(f"_p_{c}", f"_bc_{c}").alias(f"_carry_{c}") for c in cols])
-    head_key = {c: F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in panel.id_cols], F.col(c).alias("v")))
-                for c in cols}
     heads = {c: None for c in cols}
     if head:
-        first = df.agg(*[F.min(head_key[c]).alias(c) for c in cols]).first()
-        heads = {c: (first[c]["v"] if first[c] is not None else None) for c in cols}
+        heads = {c: (bounds[f"_h_{c}"]["v"] if bounds[f"_h_{c}"] is not None else None) for c in cols}
     out = within.join(carry, on=panel.entity, how="left")
     final = {}
     for c in cols:
@@ -310,3 +310,15 @@ def fill_global(df: DataFrame, cols: list[str], panel: Panel = ICU, buckets: int
             v = F.coalesce(v, F.lit(heads[c]))
         final[c] = v
     return out.withColumns(final).drop(*[f"_carry_{c}" for c in cols])
+
+
+def panel_sort(df: DataFrame, partitions: int | None = None, panel: Panel = ICU) -> DataFrame:
+    """Rows laid out by (entity, time, tiebreak) for writing.
+
+    Range partitioning on the full key splits a huge entity across
+    partitions (hash partitioning on the entity would not); each partition
+    is then sorted locally.  Missing times sort last.
+    """
+    keys = [F.col(panel.entity).asc_nulls_last(), *_asc(panel)]
+    parts = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return parts.sortWithinPartitions(*keys)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators import clean, ordered, profile
 from wardwatch.plans.quality import DOUBLE_COLUMNS, TABLE_COLUMNS
 from wardwatch.plans.sqltext import nz
+from wardwatch.session import cut_lineage
 from wardwatch.sources.tables import observations
 from wardwatch.spec import DEMOGRAPHICS, ICU, MEASURES, WATCHED, Panel
 
@@ -202,13 +203,14 @@ def preprocess_frame(df: DataFrame, sparse_limit: float = 0.99, flags: bool = Tr
     stages = {"input": df}
     if flags:
         df = clean.missing_flags(df, WATCHED)
-    filled = ordered.fill_forward_backward(df, measures, panel)
+    # the filled table feeds three fits and the output: compute it once
+    filled = cut_lineage(ordered.fill_forward_backward(df, measures, panel))
     stages["filled"] = filled
     filled = clean.apply_fill(filled, clean.fit_medians(filled, measures), 0.0)
     stages["global_median"] = filled
     demo = clean.demographic_fill(filled)
     stages["demographics"] = demo
-    deduped = clean.dedup_rows(demo)
+    deduped = cut_lineage(clean.dedup_rows(demo))
     stages["dedup"] = deduped
     out = clean.apply_caps(deduped, clean.fit_caps(deduped, measures))
     return Cleaned(out, dropped, stages, kept)
@@ -257,3 +259,26 @@ def cleaning_audit_frame(df: DataFrame, sparse_limit: float = 0.99, panel: Panel
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning_audit_frame(observations(spark, folder))
+
+
+def data_pipeline(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Data preparation end to end: ingest the export into the raw store, read it
+    back, validate, clean, derive features, then replace the clean store and
+    its CSV copy.  Returns the clean store's content."""
+    from wardwatch.operators import features
+    from wardwatch.plans import quality
+    from wardwatch.sources import stores
+    from wardwatch.sources.tables import measure_catalog, table_path
+
+    work = work_dir or stores.job_folder(spark, "data_pipeline")
+    raw_store, clean_store = f"{work}/raw", f"{work}/clean"
+    stores.append_raw(spark.read.parquet(table_path(folder, "icu_hours")), raw_store)
+    raw = stores.read_store(spark, raw_store)
+    valid = quality.validate_frame(raw, measure_catalog(spark, folder), limit=0.40)
+    cleaned = preprocess_frame(valid).frame
+    table = ordered.panel_sort(features.engineer_features(cleaned))
+    stores.overwrite_clean(table, clean_store)
+    out = stores.read_store(spark, clean_store)
+    stores.write_csv(out, f"{work}/clean_csv")
+    return out
+

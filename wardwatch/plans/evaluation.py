@@ -267,3 +267,19 @@ RISK_BAND_SQL = """
 SELECT score_id, CASE WHEN score >= 0.5 THEN 'high' WHEN score >= 0.3 THEN 'moderate' ELSE 'low' END AS band
 FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score)
 """
+
+
+def warning_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of warning before sepsis onset per run, model and septic patient."""
+    return metrics.warning_lead_time(model_scores(spark, folder), observations(spark, folder))
+
+
+WARNING_LEAD_TIME_SQL = """
+WITH alerts AS (
+  SELECT run_id, model_name, Patient_ID, min(CASE WHEN score >= 0.5 THEN ICULOS END) AS first_alert
+  FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY 1, 2, 3),
+onset AS (SELECT Patient_ID, min(ICULOS) AS onset FROM icu_hours WHERE SepsisLabel = 1 GROUP BY 1)
+SELECT run_id, model_name, Patient_ID, first_alert, onset, onset - first_alert AS lead_hours
+FROM alerts JOIN onset USING (Patient_ID)
+"""
+

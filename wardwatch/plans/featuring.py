@@ -9,6 +9,7 @@ from wardwatch.functions.rules import FLAG_RULES
 from wardwatch.functions.rules import clinical_scores as rule_columns
 from wardwatch.operators import clean, features, ordered, profile, split
 from wardwatch.plans.sqltext import nz
+from wardwatch.session import cut_lineage
 from wardwatch.sources.tables import observations
 from wardwatch.spec import (AVAILABILITY_LABS, DEMO_FEATURES, ICU, KEY_LABS, LABS, LAGS, MEASURES,
                             VITALS, Panel)
@@ -141,6 +142,17 @@ def sequence_windows(spark: SparkSession, folder: str) -> DataFrame:
     return features.sequence_windows(df, VITALS, 12).select(*IDS, "label", "seq")
 
 
+_VEC = "[" + ", ".join(f"coalesce({nz(c)}, 0)" for c in VITALS) + "]"
+_ZERO = "[" + ", ".join("0.0" for _ in VITALS) + "]"
+SEQUENCE_WINDOWS_SQL = f"""
+SELECT {_IDS}, label, list_concat(list_transform(range(12 - len(h)), lambda x: {_ZERO}), h) AS seq
+FROM (SELECT {_IDS}, SepsisLabel AS label,
+        list({_VEC}) OVER (PARTITION BY Patient_ID ORDER BY ICULOS, csv_index
+                           ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS h
+      FROM icu_hours)
+"""
+
+
 def sequence_last_step(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent vector of each 12-step history."""
     return features.sequence_last_step(sequence_windows(spark, folder)).select(*IDS, "label", "last")
@@ -186,6 +198,14 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_matrix(df, ICU, feats).select(*IDS, "label", "features", "feature_names")
 
 
+FEATURE_MATRIX_SQL = "SELECT {ids}, SepsisLabel AS label, [{vals}] AS features, [{names}] AS feature_names " \
+    "FROM icu_hours".format(ids=_IDS,
+                           vals=", ".join(f'{nz(c)}' for c in MEASURES + ["Age", "Gender", "Unit1", "Unit2",
+                                                                           "HospAdmTime"]),
+                           names=", ".join(f"'{c}'" for c in MEASURES + ["Age", "Gender", "Unit1", "Unit2",
+                                                                          "HospAdmTime"]))
+
+
 def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
     """All feature families (lags, deltas, rolling statistics, rules, missingness, time)."""
     return features.engineer_features(observations(spark, folder))
@@ -203,7 +223,7 @@ def compact_features_frame(df: DataFrame) -> DataFrame:
     dropped = profile.columns_to_drop(df, 0.95, candidates=numeric)
     df = df.drop(*dropped)
     numeric = [c for c in numeric if c not in dropped]
-    df = ordered.fill_forward_backward(df, numeric, ICU)
+    df = cut_lineage(ordered.fill_forward_backward(df, numeric, ICU))
     df = clean.apply_fill(df, clean.fit_medians(df, numeric), 0.0)
     vit = [c for c in VITALS if c in df.columns]
     df = clean.apply_caps(df, clean.fit_caps(df, vit))
@@ -223,7 +243,7 @@ def compact_features_frame(df: DataFrame) -> DataFrame:
     names = [k for k in keep_rules if k in r] + [f"{c}_lag_{k}h" for c in four for k in LAGS] + \
         [f"{c}_delta_1h" for c in four] + [f"{c}_rolling_{s}_6h" for c in ["HR", "MAP"] if c in vit
                                            for s in ("mean", "std")]
-    df = df.select(*IDS, "SepsisLabel", *names)
+    df = cut_lineage(df.select(*IDS, "SepsisLabel", *names))
     return clean.apply_fill(df, clean.fit_medians(df, names), 0.0)
 
 
@@ -243,8 +263,8 @@ def sequence_dataset_frame(df: DataFrame, n_entities: int = 5000, length: int =
     dropped = profile.columns_to_drop(df, 0.90, candidates=numeric)
     df = df.drop(*dropped)
     feats = [c for c in numeric if c not in dropped]
-    df = ordered.fill_forward(df, feats, ICU)
-    df = fill_next_global(df, feats)
+    df = cut_lineage(ordered.fill_forward(df, feats, ICU))
+    df = cut_lineage(fill_next_global(df, feats))
     df = clean.apply_fill(df, clean.fit_medians(df, feats), 0.0)
     df = split.first_n_entities(df, n_entities)
     seq = features.sequence_windows(df, feats, length, keep=IDS)
