@@ -5,7 +5,7 @@ import os
 import pytest
 
 from helpers import duck, same_rows
-from wardwatch.plans import cleaning, evaluation, featuring, quality, splitting
+from wardwatch.plans import cleaning, evaluation, featuring, quality, splitting, storage
 from wardwatch.streaming import bedside
 
 PAIRS = [
@@ -59,6 +59,14 @@ PAIRS = [
     (evaluation.risk_band, evaluation.RISK_BAND_SQL),
     (evaluation.warning_lead_time, evaluation.WARNING_LEAD_TIME_SQL),
     (bedside.bedside_hourly_vitals, bedside.BEDSIDE_HOURLY_VITALS_SQL),
+    (featuring.rolling_mean, featuring.ROLLING_MEAN_SQL),
+    (featuring.rolling_std, featuring.ROLLING_STD_SQL),
+    (featuring.aligned_inputs, featuring.ALIGNED_INPUTS_SQL),
+    (storage.csv_round_trip, storage.CSV_ROUND_TRIP_SQL),
+    (storage.raw_fetch, storage.RAW_FETCH_SQL),
+    (storage.fallback_source, storage.FALLBACK_SOURCE_SQL),
+    (storage.sorted_rows, storage.SORTED_ROWS_SQL),
+    (storage.septic_patient_rows, storage.SEPTIC_PATIENT_ROWS_SQL),
 ]
 
 

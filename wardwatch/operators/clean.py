@@ -25,11 +25,17 @@ from wardwatch.spec import ICU, MEASURES, WATCHED, Panel
 MAX_DOUBLE = 1.7976931348623157e308
 
 
-def present(df: DataFrame, cols: list[str]) -> list[str]:
-    have = set(df.columns)
+def present_in(columns: list[str], cols: list[str]) -> list[str]:
+    """The names of ``cols`` found in ``columns``, in the order of ``cols``."""
+    have = set(columns)
     return [c for c in cols if c in have]
 
 
+def present(df: DataFrame, cols: list[str]) -> list[str]:
+    """The listed columns the frame has, in list order."""
+    return present_in(df.columns, cols)
+
+
 def missing_flags(df: DataFrame, cols: list[str] = WATCHED) -> DataFrame:
     """Add ``{c}_was_missing`` (1 missing, 0 present) for each watched column present."""
     return df.withColumns({f"{c}_was_missing": q(c).isNull().cast("int") for c in present(df, cols)})

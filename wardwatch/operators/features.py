@@ -226,3 +226,15 @@ def feature_matrix(df: DataFrame, panel: Panel = ICU, features: list[str] | None
     return df.select(*panel.id_cols, F.col(panel.label).alias("label"),
                      F.array(*[F.col(c).cast("double") for c in feats]).alias("features"),
                      F.array(*[F.lit(c) for c in feats]).alias("feature_names"))
+
+
+def align_to(df: DataFrame, feats: list[str], panel: Panel = ICU) -> DataFrame:
+    """The inputs ``feats`` in order: absent ones as 0, extras dropped, gaps as 0.
+
+    Key, label and request-id columns the table has are kept in front.
+    """
+    have = set(df.columns)
+    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c in have else F.lit(0.0).alias(c)
+            for c in feats]
+    keep = [c for c in [*panel.id_cols, panel.label, "request_id"] if c in have and c not in feats]
+    return df.select(*keep, *cols)

@@ -11,7 +11,7 @@ from wardwatch.operators import clean, features, ordered, profile, split
 from wardwatch.plans.sqltext import nz
 from wardwatch.session import cut_lineage
 from wardwatch.sources.tables import observations
-from wardwatch.spec import (AVAILABILITY_LABS, DEMO_FEATURES, ICU, KEY_LABS, LABS, LAGS, MEASURES,
+from wardwatch.spec import (AVAILABILITY_LABS, DEMO_FEATURES, DEMOGRAPHICS, ICU, KEY_LABS, LABS, LAGS, MEASURES,
                             VITALS, Panel)
 
 IDS = ["Patient_ID", "ICULOS", "csv_index"]
@@ -47,11 +47,48 @@ def rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
     return features.rolling_features(df).drop(*VITALS)
 
 
-ROLLING_STATS_SQL = f"SELECT {_IDS}, " + ", ".join(
-    f'{fn}({nz(c)}) OVER (PARTITION BY Patient_ID ORDER BY ICULOS, csv_index ROWS BETWEEN {n - 1} PRECEDING '
-    f'AND CURRENT ROW) AS "{c}_rolling_{s}_{n}h"'
-    for c in VITALS for n in (6, 12, 24) for s, fn in
-    (("mean", "avg"), ("std", "stddev_samp"), ("min", "min"), ("max", "max"))) + " FROM icu_hours"
+_ROLLING_FNS = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
+
+
+def _rolling_sql(stats: list[str]) -> str:
+    return f"SELECT {_IDS}, " + ", ".join(
+        f'{_ROLLING_FNS[s]}({nz(c)}) OVER (PARTITION BY Patient_ID ORDER BY ICULOS, csv_index ROWS BETWEEN '
+        f'{n - 1} PRECEDING AND CURRENT ROW) AS "{c}_rolling_{s}_{n}h"'
+        for c in VITALS for n in (6, 12, 24) for s in stats) + " FROM icu_hours"
+
+
+ROLLING_STATS_SQL = _rolling_sql(["mean", "std", "min", "max"])
+
+
+def _rolling_one(spark: SparkSession, folder: str, stat: str) -> DataFrame:
+    df = observations(spark, folder).select(*IDS, *VITALS)
+    return features.rolling_features(df, stats=[stat]).drop(*VITALS)
+
+
+def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 6, 12 and 24-row mean of each vital (missing values skipped)."""
+    return _rolling_one(spark, folder, "mean")
+
+
+def rolling_std(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 6, 12 and 24-row sample standard deviation of each vital (two values needed)."""
+    return _rolling_one(spark, folder, "std")
+
+
+def rolling_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 6, 12 and 24-row minimum of each vital."""
+    return _rolling_one(spark, folder, "min")
+
+
+def rolling_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 6, 12 and 24-row maximum of each vital."""
+    return _rolling_one(spark, folder, "max")
+
+
+ROLLING_MEAN_SQL = _rolling_sql(["mean"])
+ROLLING_STD_SQL = _rolling_sql(["std"])
+ROLLING_MIN_SQL = _rolling_sql(["min"])
+ROLLING_MAX_SQL = _rolling_sql(["max"])
 
 SCORE_COLUMNS = ["Shock_Index", "Shock_Index_High", "Modified_Shock_Index", "Pulse_Pressure", "Fever",
                  "Hypothermia", "Temp_Abnormal", "Tachypnea", "Hypoxemia", "Hypotension",
@@ -284,3 +321,36 @@ def fill_next_global(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def sequence_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_dataset_frame(observations(spark, folder))
+
+
+# Column groups whose available members the feature steps use, in list order.
+FEATURE_GROUPS = {"vital": VITALS, "key_lab": KEY_LABS, "lab": LABS, "demographic": DEMOGRAPHICS}
+
+
+def available_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column group, the listed columns the observation table has, in list order."""
+    have = observations(spark, folder).columns
+    rows = [(g, i, c) for g, cols in FEATURE_GROUPS.items() for i, c in enumerate(clean.present_in(have, cols))]
+    return spark.createDataFrame(rows, "group string, position int, column string")
+
+
+def aligned_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every patient-hour as the demo model's inputs: aligned to the model's
+    feature list (absent features 0, extras dropped, gaps 0), then
+    standardised with the mean and population deviation of the aligned table.
+    """
+    df = observations(spark, folder)
+    aligned = features.align_to(df, DEMO_FEATURES)
+    return clean.standard_scale(aligned, DEMO_FEATURES)
+
+
+ALIGNED_INPUTS_SQL = f"""
+WITH a AS (
+  SELECT {_IDS}, SepsisLabel, {", ".join(f'coalesce({nz(c)}, 0)::DOUBLE AS "{c}"' for c in DEMO_FEATURES)}
+  FROM icu_hours),
+s AS (SELECT {", ".join(f'avg("{c}") AS "m_{c}", stddev_pop("{c}") AS "s_{c}"' for c in DEMO_FEATURES)} FROM a)
+SELECT {_IDS}, SepsisLabel, {", ".join(
+    f'("{c}" - "m_{c}") / (CASE WHEN "s_{c}" = 0 OR "s_{c}" IS NULL THEN 1 ELSE "s_{c}" END) AS "{c}"'
+    for c in DEMO_FEATURES)}
+FROM a, s
+"""

@@ -53,6 +53,12 @@ def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return split.stratified_holdout(observations(spark, folder))
 
 
+def three_way_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients split 70/15/15 within each ever-positive stratum: 15% test first,
+    then 15/85 of the rest validation (each holdout keeps at least one positive)."""
+    return split.three_way_split(observations(spark, folder))
+
+
 def cutpoint_split(spark: SparkSession, folder: str) -> DataFrame:
     return split.cutpoint_split(observations(spark, folder))
 

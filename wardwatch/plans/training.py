@@ -332,11 +332,7 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def align(df: DataFrame, feats: list[str]) -> DataFrame:
     """The model's inputs in order: absent features as 0, extras dropped, gaps as 0."""
-    have = set(df.columns)
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c in have else F.lit(0.0).alias(c)
-            for c in feats]
-    keep = [c for c in [*ICU.id_cols, ICU.label, "request_id"] if c in have and c not in feats]
-    return df.select(*keep, *cols)
+    return features.align_to(df, feats)
 
 
 def demo_bundle(spark: SparkSession, folder: str, work: str) -> str:

@@ -60,19 +60,22 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return nan_to_null(r.csv(path))
 
 
-def fallback_scan(spark: SparkSession, stores: list[str], folder: str) -> tuple[DataFrame, str]:
-    """The first store that exists and holds rows; else the raw observation table.
+def fallback_scan(spark: SparkSession, candidates: list, folder: str) -> tuple[DataFrame, str]:
+    """The first candidate store that exists and holds rows; else the raw observation table.
 
-    Returns the frame and the name of the source that was read.
+    A candidate is a path (a Parquet store) or a ``(path, format)`` pair;
+    CSV candidates are read with a header row.  Returns the frame and the
+    name of the source that was read.
     """
-    for s in stores:
+    for cand in candidates:
+        path, fmt = (cand, "parquet") if isinstance(cand, str) else cand
         try:
-            df = read_store(spark, s)
+            df = read_csv(spark, path) if fmt == "csv" else read_store(spark, path, fmt)
             if not df.isEmpty():
-                return df, s
-            log.info("store %s is empty", s)
+                return df, path
+            log.info("store %s is empty", path)
         except AnalysisException as e:
-            log.info("store %s unreadable: %s", s, str(e).splitlines()[0])
+            log.info("store %s unreadable: %s", path, str(e).splitlines()[0])
     return observations(spark, folder), "icu_hours"
 
 
