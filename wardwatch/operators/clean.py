@@ -94,17 +94,28 @@ def global_median_fill(df: DataFrame, cols: list[str] = MEASURES) -> DataFrame:
 
 def fit_demographics(df: DataFrame) -> dict[str, float]:
     """Age: median over rows; Gender: most frequent value (smallest on a tie)."""
+    return fit_medians_and_demographics(df, [])[1]
+
+
+def _demographic_aggs(df: DataFrame) -> list[Column]:
     aggs = []
     if "Age" in df.columns:
         aggs.append(F.percentile(q("Age"), 0.5).alias("Age"))
     if "Gender" in df.columns:
         aggs.append(F.mode(q("Gender"), True).alias("Gender"))
+    return aggs
+
+
+def fit_medians_and_demographics(df: DataFrame, cols: list[str]) -> tuple[dict, dict[str, float]]:
+    """Column medians of ``cols`` and the demographic fill values, in one aggregation."""
+    aggs = [F.percentile(q(c), 0.5).alias(f"_m{i}") for i, c in enumerate(cols)] + _demographic_aggs(df)
     row = df.agg(*aggs).first().asDict() if aggs else {}
-    out = {k: (float(v) if v is not None else 0.0) for k, v in row.items()}
+    medians = {c: (None if row[f"_m{i}"] is None else float(row[f"_m{i}"])) for i, c in enumerate(cols)}
+    demo = {k: (float(row[k]) if row[k] is not None else 0.0) for k in ("Age", "Gender") if k in row}
     for c in ["Unit1", "Unit2", "HospAdmTime"]:
         if c in df.columns:
-            out[c] = 0.0
-    return out
+            demo[c] = 0.0
+    return medians, demo
 
 
 def demographic_fill(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,33 +118,40 @@ def schema_check(df: DataFrame, catalog: DataFrame, strict: bool = False) -> Dat
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def dtype_check(df: DataFrame, catalog: DataFrame, fail: bool = True) -> DataFrame:
-    """Type, numeric flag and count of present-but-not-finite cells per measure column."""
+def _type_info(df: DataFrame, catalog: DataFrame, fail: bool) -> list[tuple[str, str, bool]]:
+    """(column, type, numeric) for each measure column the table has."""
     _, measures = catalog_lists(catalog)
-    cols = [c for c in measures if c in df.columns]
     info = []
-    for c in cols:
+    for c in [c for c in measures if c in df.columns]:
         dt = df.schema[c].dataType
         numeric = is_numeric_type(dt)
         if not numeric and fail:
             raise ValidationError(f"column {c} has non-numeric type {dt.simpleString()}")
         info.append((c, dt.simpleString(), numeric))
-    aggs = []
-    for i, (c, _, numeric) in enumerate(info):
-        x = q(c)
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            bad = x.isNotNull() & ~F.isnan(x) & ((x == float("inf")) | (x == float("-inf")))
-        elif numeric:
-            bad = F.lit(False)
-        else:
-            v = F.expr(f"try_cast(trim(cast(`{c}` as string)) as double)")
-            finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
-            bad = x.isNotNull() & ~finite & ~F.coalesce(F.isnan(v), F.lit(False))
-        aggs.append(F.count_if(bad).alias(f"_b{i}"))
+    return info
+
+
+def _bad_cells(df: DataFrame, c: str, numeric: bool) -> Column:
+    """Count of cells that hold something other than a finite number."""
+    x = q(c)
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        bad = x.isNotNull() & ~F.isnan(x) & ((x == float("inf")) | (x == float("-inf")))
+    elif numeric:
+        bad = F.lit(False)
+    else:
+        v = F.expr(f"try_cast(trim(cast(`{c}` as string)) as double)")
+        finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
+        bad = x.isNotNull() & ~finite & ~F.coalesce(F.isnan(v), F.lit(False))
+    return F.count_if(bad)
+
+
+def dtype_check(df: DataFrame, catalog: DataFrame, fail: bool = True) -> DataFrame:
+    """Type, numeric flag and count of present-but-not-finite cells per measure column."""
+    info = _type_info(df, catalog, fail)
     if not info:
         schema = "column string, type string, numeric boolean, bad_cells long"
         return df.sparkSession.createDataFrame([], schema)
-    wide = df.agg(*aggs)
+    wide = df.agg(*[_bad_cells(df, c, numeric).alias(f"_b{i}") for i, (c, _, numeric) in enumerate(info)])
     names = [c for c, _, _ in info]
     out = _unpivot(wide, names, {"bad_cells": "_b"})
     meta = df.sparkSession.createDataFrame(
@@ -152,6 +159,24 @@ def dtype_check(df: DataFrame, catalog: DataFrame, fail: bool = True) -> DataFra
     return meta.join(F.broadcast(out), "column").select("column", "type", "numeric", "bad_cells")
 
 
+def validation_counts(df: DataFrame, catalog: DataFrame) -> tuple[dict[str, int], dict[str, float]]:
+    """Bad cells per measure column and missing share per column, in one pass.
+
+    Raises ``ValidationError`` for a non-numeric measure column before
+    reading any row.
+    """
+    info = _type_info(df, catalog, fail=True)
+    names = df.columns
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [(F.count(F.lit(1)) - F.count(q(c))).alias(f"_m{i}") for i, c in enumerate(names)]
+    aggs += [_bad_cells(df, c, numeric).alias(f"_b{i}") for i, (c, _, numeric) in enumerate(info)]
+    row = df.agg(*aggs).first()
+    rows = row["_rows"]
+    shares = {c: (row[f"_m{i}"] / rows if rows else 0.0) for i, c in enumerate(names)}
+    bad = {c: int(row[f"_b{i}"]) for i, (c, _, _) in enumerate(info)}
+    return bad, shares
+
+
 def sparse_decisions(df: DataFrame, limits: list[float] = SPARSE_LIMITS,
                      protected: dict[float, list[str]] | None = None,
                      panel: Panel = ICU) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators import clean, ordered, profile
+from wardwatch.operators import clean, ordered, profile, split
 from wardwatch.plans.quality import DOUBLE_COLUMNS, TABLE_COLUMNS
 from wardwatch.plans.sqltext import nz
 from wardwatch.session import cut_lineage
@@ -185,16 +185,25 @@ class Cleaned:
 
 
 def preprocess_frame(df: DataFrame, sparse_limit: float = 0.99, flags: bool = True,
-                     panel: Panel = ICU) -> Cleaned:
+                     panel: Panel = ICU, causal: bool = False,
+                     fit_rows: Column | None = None) -> Cleaned:
     """Drop near-empty measures, flag gaps, fill within entities, fill the rest,
     fill demographics, remove duplicates, clip outliers -- in that order.
 
     The entity-median step is not run: after the forward and leading
     backward fill inside each entity, a gap remains only where the entity
-    has no value at all, so its median is missing too.  Medians, modes and
-    caps are fitted on the table as it is at that step.
+    has no value at all, so its median is missing too.
+
+    By default the missing shares, medians, modes and caps are fitted on the
+    whole table as it is at that step, and an entity's leading gaps take its
+    first later value.  ``causal=True`` fills forward only, so no row uses a
+    later reading; ``fit_rows`` (a boolean column, such as the training split)
+    restricts every fit to those rows while every row is cleaned.
     """
-    shares = profile.missing_shares(df)
+    def fit(frame: DataFrame) -> DataFrame:
+        return frame.where(fit_rows) if fit_rows is not None else frame
+
+    shares = profile.missing_shares(fit(df))
     dropped = profile.columns_to_drop(df, sparse_limit, candidates=MEASURES, shares=shares)
     log.info("preprocess: dropped %s", dropped)
     df = df.drop(*dropped)
@@ -203,16 +212,20 @@ def preprocess_frame(df: DataFrame, sparse_limit: float = 0.99, flags: bool = Tr
     stages = {"input": df}
     if flags:
         df = clean.missing_flags(df, WATCHED)
-    # the filled table feeds three fits and the output: compute it once
-    filled = cut_lineage(ordered.fill_forward_backward(df, measures, panel))
+    # the filled table feeds the fits and the output: compute it once
+    fill = ordered.fill_forward if causal else ordered.fill_forward_backward
+    filled = cut_lineage(fill(df, measures, panel))
     stages["filled"] = filled
-    filled = clean.apply_fill(filled, clean.fit_medians(filled, measures), 0.0)
+    # medians touch only measures and the demographic fill only demographics,
+    # so both are fitted on the filled table in one pass
+    medians, demo_values = clean.fit_medians_and_demographics(fit(filled), measures)
+    filled = clean.apply_fill(filled, medians, 0.0)
     stages["global_median"] = filled
-    demo = clean.demographic_fill(filled)
+    demo = clean.apply_fill(filled, demo_values, 0.0)
     stages["demographics"] = demo
     deduped = cut_lineage(clean.dedup_rows(demo))
     stages["dedup"] = deduped
-    out = clean.apply_caps(deduped, clean.fit_caps(deduped, measures))
+    out = clean.apply_caps(deduped, clean.fit_caps(fit(deduped), measures))
     return Cleaned(out, dropped, stages, kept)
 
 
@@ -222,6 +235,18 @@ def preprocess(spark: SparkSession, folder: str) -> DataFrame:
     return res.frame
 
 
+def preprocess_causal(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning for live scoring: patients are split 70/15/15 first, every
+    statistic is fitted on the training patients' rows only, and gaps are
+    filled forward only, so no row depends on a later reading or on a held-out
+    patient.  ``split`` tells which side each row is on.
+    """
+    df = observations(spark, folder)
+    assignment = split.three_way_split(df).select(ICU.entity, "split")
+    rows = df.join(assignment, on=ICU.entity, how="inner")
+    return preprocess_frame(rows, causal=True, fit_rows=F.col("split") == "train").frame
+
+
 def cleaning_audit_frame(df: DataFrame, sparse_limit: float = 0.99, panel: Panel = ICU) -> DataFrame:
     """Missing cells before and after each cleaning step, and rows removed as duplicates."""
     spark = df.sparkSession
