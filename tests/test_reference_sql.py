@@ -61,6 +61,8 @@ PAIRS = [
     (bedside.bedside_hourly_vitals, bedside.BEDSIDE_HOURLY_VITALS_SQL),
     (featuring.rolling_mean, featuring.ROLLING_MEAN_SQL),
     (featuring.rolling_std, featuring.ROLLING_STD_SQL),
+    (featuring.rolling_min, featuring.ROLLING_MIN_SQL),
+    (featuring.rolling_max, featuring.ROLLING_MAX_SQL),
     (featuring.aligned_inputs, featuring.ALIGNED_INPUTS_SQL),
     (storage.csv_round_trip, storage.CSV_ROUND_TRIP_SQL),
     (storage.raw_fetch, storage.RAW_FETCH_SQL),
