@@ -68,11 +68,22 @@ def entity_median_fill(df: DataFrame, cols: list[str] = MEASURES, panel: Panel =
         *[f"_med_{c}" for c in cols])
 
 
-def fit_medians(df: DataFrame, cols: list[str], approx: bool = False) -> dict[str, float | None]:
-    """Median of each column over present values of all rows."""
+def fit_medians(df: DataFrame, cols: list[str], approx: bool = False,
+                weight: str | None = None) -> dict[str, float | None]:
+    """Median of each column over present values of all rows.
+
+    ``weight`` names an integer column giving how many rows each row stands
+    for (exact medians only), so a table with its copies collapsed into counts
+    gives the same medians as the table itself.
+    """
     if not cols:
         return {}
-    agg = (lambda c: F.percentile_approx(q(c), 0.5, 10000)) if approx else (lambda c: F.percentile(q(c), 0.5))
+    if approx:
+        agg = lambda c: F.percentile_approx(q(c), 0.5, 10000)
+    elif weight:
+        agg = lambda c: F.percentile(q(c), F.lit(0.5), F.col(weight))
+    else:
+        agg = lambda c: F.percentile(q(c), 0.5)
     row = df.agg(*[agg(c).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
     return {c: (None if row[f"_m{i}"] is None else float(row[f"_m{i}"])) for i, c in enumerate(cols)}
 
@@ -97,7 +108,7 @@ def fit_demographics(df: DataFrame) -> dict[str, float]:
     return fit_medians_and_demographics(df, [])[1]
 
 
-def _demographic_aggs(df: DataFrame) -> list[Column]:
+def demographic_aggs(df: DataFrame) -> list[Column]:
     aggs = []
     if "Age" in df.columns:
         aggs.append(F.percentile(q("Age"), 0.5).alias("Age"))
@@ -108,14 +119,20 @@ def _demographic_aggs(df: DataFrame) -> list[Column]:
 
 def fit_medians_and_demographics(df: DataFrame, cols: list[str]) -> tuple[dict, dict[str, float]]:
     """Column medians of ``cols`` and the demographic fill values, in one aggregation."""
-    aggs = [F.percentile(q(c), 0.5).alias(f"_m{i}") for i, c in enumerate(cols)] + _demographic_aggs(df)
+    aggs = [F.percentile(q(c), 0.5).alias(f"_m{i}") for i, c in enumerate(cols)] + demographic_aggs(df)
     row = df.agg(*aggs).first().asDict() if aggs else {}
     medians = {c: (None if row[f"_m{i}"] is None else float(row[f"_m{i}"])) for i, c in enumerate(cols)}
-    demo = {k: (float(row[k]) if row[k] is not None else 0.0) for k in ("Age", "Gender") if k in row}
+    return medians, demographic_values(row, df.columns)
+
+
+def demographic_values(fitted: dict, columns: list[str]) -> dict[str, float]:
+    """Fill values from fitted Age and Gender (0 when unknown); the unit flags and
+    admission offset are filled with 0."""
+    demo = {k: (float(fitted[k]) if fitted[k] is not None else 0.0) for k in ("Age", "Gender") if k in fitted}
     for c in ["Unit1", "Unit2", "HospAdmTime"]:
-        if c in df.columns:
+        if c in columns:
             demo[c] = 0.0
-    return medians, demo
+    return demo
 
 
 def demographic_fill(df: DataFrame) -> DataFrame:

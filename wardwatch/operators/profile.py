@@ -59,6 +59,17 @@ def missing_shares(df: DataFrame) -> dict[str, float]:
     return {r["column"]: (r["missing_pct"] or 0.0) / 100.0 for r in rows}
 
 
+def missing_shares_with(df: DataFrame, extra: list[Column]) -> tuple[dict[str, float], dict]:
+    """Missing share per column plus the values of ``extra`` aggregations, in one pass."""
+    names = df.columns
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [(F.count(F.lit(1)) - F.count(q(c))).alias(f"_m{i}") for i, c in enumerate(names)]
+    row = df.agg(*aggs, *extra).first().asDict()
+    rows = row.pop("_rows")
+    shares = {c: (100.0 * row.pop(f"_m{i}") / rows / 100.0 if rows else 0.0) for i, c in enumerate(names)}
+    return shares, row
+
+
 def dataset_summary(df: DataFrame, panel: Panel = ICU) -> DataFrame:
     """Rows, columns, exact distinct entities and positive-row rate."""
     return df.agg(

@@ -199,31 +199,46 @@ def preprocess_frame(df: DataFrame, sparse_limit: float = 0.99, flags: bool = Tr
     first later value.  ``causal=True`` fills forward only, so no row uses a
     later reading; ``fit_rows`` (a boolean column, such as the training split)
     restricts every fit to those rows while every row is cleaned.
+
+    Plan: the fills never touch demographics, so the demographic values are
+    fitted in the same pass as the missing shares.  When the panel has a
+    tiebreak column (an export index shared only by exact copies), copies
+    stay copies through every fill and distinct rows stay distinct, so
+    duplicates are removed right after the within-entity fill, while rows
+    are still partitioned by entity (no extra exchange); each kept row
+    carries its number of copies, and the medians are fitted with those
+    counts as frequencies, which equals fitting on the table with its copies.
     """
     def fit(frame: DataFrame) -> DataFrame:
         return frame.where(fit_rows) if fit_rows is not None else frame
 
-    shares = profile.missing_shares(fit(df))
+    shares, demo_fit = profile.missing_shares_with(fit(df), clean.demographic_aggs(df))
     dropped = profile.columns_to_drop(df, sparse_limit, candidates=MEASURES, shares=shares)
     log.info("preprocess: dropped %s", dropped)
     df = df.drop(*dropped)
+    demo_values = clean.demographic_values(demo_fit, df.columns)
     measures = [c for c in MEASURES if c in df.columns]
     kept = list(df.columns)
     stages = {"input": df}
     if flags:
         df = clean.missing_flags(df, WATCHED)
-    # the filled table feeds the fits and the output: compute it once
     fill = ordered.fill_forward if causal else ordered.fill_forward_backward
-    filled = cut_lineage(fill(df, measures, panel))
+    filled = fill(df, measures, panel)
     stages["filled"] = filled
-    # medians touch only measures and the demographic fill only demographics,
-    # so both are fitted on the filled table in one pass
-    medians, demo_values = clean.fit_medians_and_demographics(fit(filled), measures)
-    filled = clean.apply_fill(filled, medians, 0.0)
-    stages["global_median"] = filled
-    demo = clean.apply_fill(filled, demo_values, 0.0)
-    stages["demographics"] = demo
-    deduped = cut_lineage(clean.dedup_rows(demo))
+    if panel.tiebreak:
+        cols = filled.columns
+        counted = cut_lineage(filled.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+        medians = clean.fit_medians(fit(counted), measures, weight="_copies")
+        deduped = clean.apply_fill(clean.apply_fill(counted, medians, 0.0), demo_values, 0.0).select(*cols)
+        stages["global_median"] = clean.apply_fill(filled, medians, 0.0)
+        stages["demographics"] = clean.apply_fill(stages["global_median"], demo_values, 0.0)
+    else:
+        # the filled table feeds the median fit and the output: compute it once
+        filled = cut_lineage(filled)
+        medians = clean.fit_medians(fit(filled), measures)
+        stages["global_median"] = clean.apply_fill(filled, medians, 0.0)
+        stages["demographics"] = clean.apply_fill(stages["global_median"], demo_values, 0.0)
+        deduped = cut_lineage(clean.dedup_rows(stages["demographics"]))
     stages["dedup"] = deduped
     out = clean.apply_caps(deduped, clean.fit_caps(fit(deduped), measures))
     return Cleaned(out, dropped, stages, kept)
