@@ -100,3 +100,31 @@ def test_windowed_jobs_split_hot_entities_exactly(spark, sf001, hot, job, sql):
     """With every entity above 20 rows treated as hot, results are unchanged."""
     ref = duck(sf001).execute(sql).df()
     assert same_rows(job(spark, sf001), ref)
+
+
+@pytest.fixture()
+def sampled_hot(spark):
+    """Entities above 1,000 rows are hot and are found from a 20% sample of the keys."""
+    spark.conf.set("wardwatch.hotEntityRows", "1000")
+    spark.conf.set("wardwatch.chunkRows", "300")
+    spark.conf.set("wardwatch.hotSampleRows", "200")
+    yield
+    for k in ("wardwatch.hotEntityRows", "wardwatch.chunkRows", "wardwatch.hotSampleRows"):
+        spark.conf.unset(k)
+
+
+def test_sampled_detection_finds_the_unlinked_key(spark, sf001, sampled_hot):
+    from wardwatch.operators import ordered
+    from wardwatch.sources.tables import observations
+
+    df = observations(spark, sf001)
+    params = ordered.hot_entities(df)
+    exact = df.groupBy("Patient_ID").count().where("count > 1000").collect()
+    assert params is not None and exact
+    assert sorted(r["Patient_ID"] for r in params.collect()) == sorted(r["Patient_ID"] for r in exact)
+
+
+@pytest.mark.parametrize("job,sql", WINDOWED[:2] + WINDOWED[4:5], ids=["forward_fill", "backward_fill", "rolling"])
+def test_windowed_jobs_with_sampled_detection(spark, sf001, sampled_hot, job, sql):
+    ref = duck(sf001).execute(sql).df()
+    assert same_rows(job(spark, sf001), ref)

@@ -5,9 +5,10 @@ task.  In these tables one key (readings not linked to any patient) can
 hold a large share of all rows, so every ordered operator goes through
 this module:
 
-* A cheap aggregation finds *hot* entities, those with more rows than
-  ``wardwatch.hotEntityRows`` (session conf).  Their number is bounded by
-  rows / threshold, so their parameters can be broadcast.
+* A sample of the key columns finds *hot* entities, those with more rows
+  than ``wardwatch.hotEntityRows`` (session conf), and one aggregation over
+  the candidates' rows gives their parameters.  Their number is bounded by
+  rows / threshold, so the parameters can be broadcast.
 * Rows of a hot entity are cut into *chunks*: contiguous ranges of the
   (time, tiebreak) order of roughly ``wardwatch.chunkRows`` rows, either
   time ranges or, when few distinct times exist, (time, tiebreak-range)
@@ -36,8 +37,10 @@ from wardwatch.spec import ICU, Panel
 
 HOT_ROWS_CONF = "wardwatch.hotEntityRows"
 CHUNK_ROWS_CONF = "wardwatch.chunkRows"
+HOT_SAMPLE_CONF = "wardwatch.hotSampleRows"
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 500_000
+DEFAULT_HOT_SAMPLE = 2_000
 
 _P = ["_ck_tmin", "_ck_tw", "_ck_fan", "_ck_bmin", "_ck_bspan"]
 
@@ -63,19 +66,34 @@ def entity_window(panel: Panel = ICU, extra_part: list[str] | None = None) -> Wi
 def hot_entities(df: DataFrame, panel: Panel = ICU) -> DataFrame | None:
     """Chunking parameters of the entities above the hot threshold, or None.
 
-    Runs one aggregation (partial aggregation first, so the hot key itself
-    does not concentrate in one task).  The result has at most
-    rows / threshold entries and is safe to broadcast.
+    Candidates come from a seeded Bernoulli sample of the key columns that
+    holds about ``wardwatch.hotSampleRows`` rows of an entity at the
+    threshold, so the detection shuffles a sample, not one row per entity
+    and task; with a small threshold the sample is the whole table.  Exact
+    parameters are then aggregated for the candidates only (a semi-join on
+    the broadcast candidate list, at most twice rows / threshold entries
+    in expectation).  Detection only decides which rows take the chunked
+    plan; both plans give the same values.
     """
     spark = df.sparkSession
     hot_rows = _conf_int(spark, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
     chunk_rows = max(1, _conf_int(spark, CHUNK_ROWS_CONF, DEFAULT_CHUNK_ROWS))
+    per_hot = _conf_int(spark, HOT_SAMPLE_CONF, DEFAULT_HOT_SAMPLE)
     e, t, tb = panel.entity, panel.time, panel.tiebreak
+    keys = df.select(e, t, *([tb] if tb else []))
+    frac = min(1.0, per_hot / max(hot_rows, 1))
+    if frac < 1.0:
+        seen = keys.sample(fraction=frac, seed=17).groupBy(e).agg(F.count(F.lit(1)).alias("n"))
+        cand = seen.where(F.col("n") > hot_rows * frac / 2).select(e).collect()
+        if not cand:
+            return None
+        cand_df = spark.createDataFrame([(r[0],) for r in cand], T.StructType([df.schema[e]]))
+        keys = keys.join(F.broadcast(cand_df), on=e, how="left_semi")
     aggs = [F.count(F.lit(1)).alias("n"), F.min(t).alias("tmin"), F.max(t).alias("tmax"),
             F.approx_count_distinct(t).alias("d")]
     if tb:
         aggs += [F.min(tb).alias("bmin"), F.max(tb).alias("bmax")]
-    rows = df.groupBy(e).agg(*aggs).where(F.col("n") > hot_rows).collect()
+    rows = keys.groupBy(e).agg(*aggs).where(F.col("n") > hot_rows).collect()
     if not rows:
         return None
     params = []
