@@ -57,13 +57,33 @@ def forward_backward_fill(df: DataFrame, cols: list[str] = MEASURES, panel: Pane
 def entity_median_fill(df: DataFrame, cols: list[str] = MEASURES, panel: Panel = ICU) -> DataFrame:
     """Fill gaps with the entity's own median of that column.
 
-    The per-entity medians are an aggregation (partial aggregates per task,
-    so a huge entity is combined map-side) joined back on the entity key;
+    Ordinary entities get their medians from one aggregation (partial
+    aggregates per task).  An exact median keeps a count per distinct value,
+    so for the hot entities of ``ordered.hot_entities`` (a bounded list)
+    the values are first counted per (entity, column, value) -- a shuffle
+    spread over many tasks -- and the medians are taken from those counts
+    per (entity, column).  The medians are joined back on the entity key;
     adaptive execution splits the hot key's partition of the join.
     """
     cols = present(df, cols)
-    meds = df.groupBy(panel.entity).agg(*[F.percentile(q(c), 0.5).alias(f"_med_{c}") for c in cols])
-    out = df.join(meds, on=panel.entity, how="left")
+    params = ordered.hot_entities(df, panel)
+    e = panel.entity
+    normal = df
+    if params is not None:
+        ids = F.broadcast(params.select(e))
+        normal = df.join(ids, on=e, how="left_anti")
+    meds = normal.groupBy(e).agg(*[F.percentile(q(c), 0.5).alias(f"_med_{c}") for c in cols])
+    if params is not None and cols:
+        hot = df.join(ids, on=e, how="left_semi")
+        cells = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), q(c).cast("double").alias("v"))
+                                    for i, c in enumerate(cols)]))
+        long = hot.select(e, cells.alias("_c")).select(e, "_c.k", "_c.v").where(F.col("v").isNotNull())
+        counts = long.groupBy(e, "k", "v").agg(F.count(F.lit(1)).alias("n"))
+        per = counts.groupBy(e, "k").agg(F.percentile("v", F.lit(0.5), F.col("n")).alias("m"))
+        wide = per.groupBy(e).agg(*[F.max(F.when(F.col("k") == i, F.col("m"))).cast(df.schema[c].dataType)
+                                    .alias(f"_med_{c}") for i, c in enumerate(cols)])
+        meds = meds.unionByName(wide)
+    out = df.join(meds, on=e, how="left")
     return out.withColumns({c: F.coalesce(q(c), F.col(f"_med_{c}")) for c in cols}).drop(
         *[f"_med_{c}" for c in cols])
 
