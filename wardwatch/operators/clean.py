@@ -88,6 +88,28 @@ def entity_median_fill(df: DataFrame, cols: list[str] = MEASURES, panel: Panel =
         *[f"_med_{c}" for c in cols])
 
 
+def exact_percentiles(df: DataFrame, cols: list[str], percentages: list[float],
+                      weight: str | None = None) -> dict[str, list[float] | None]:
+    """Exact, linearly interpolated percentiles of each column over its present values.
+
+    The values are first counted per (column, value), a shuffle spread over
+    many tasks; each column's percentiles then come from its own value
+    counts, so no single task merges the distinct values of every column.
+    ``weight`` names an integer column giving how many rows each row stands
+    for.  A column with no present value gets None.
+    """
+    if not cols:
+        return {}
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), q(c).cast("double").alias("v"))
+                                for i, c in enumerate(cols)]))
+    w = F.col(weight) if weight else F.lit(1)
+    long = df.select(cells.alias("_c"), w.alias("_w")).select("_c.k", "_c.v", "_w").where(F.col("v").isNotNull())
+    counts = long.groupBy("k", "v").agg(F.sum("_w").cast("long").alias("n"))
+    pct = F.array(*[F.lit(float(p)) for p in percentages])
+    got = {r["k"]: r["p"] for r in counts.groupBy("k").agg(F.percentile("v", pct, F.col("n")).alias("p")).collect()}
+    return {c: ([float(x) for x in got[i]] if got.get(i) is not None else None) for i, c in enumerate(cols)}
+
+
 def fit_medians(df: DataFrame, cols: list[str], approx: bool = False,
                 weight: str | None = None) -> dict[str, float | None]:
     """Median of each column over present values of all rows.
@@ -99,13 +121,9 @@ def fit_medians(df: DataFrame, cols: list[str], approx: bool = False,
     if not cols:
         return {}
     if approx:
-        agg = lambda c: F.percentile_approx(q(c), 0.5, 10000)
-    elif weight:
-        agg = lambda c: F.percentile(q(c), F.lit(0.5), F.col(weight))
-    else:
-        agg = lambda c: F.percentile(q(c), 0.5)
-    row = df.agg(*[agg(c).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
-    return {c: (None if row[f"_m{i}"] is None else float(row[f"_m{i}"])) for i, c in enumerate(cols)}
+        row = df.agg(*[F.percentile_approx(q(c), 0.5, 10000).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
+        return {c: (None if row[f"_m{i}"] is None else float(row[f"_m{i}"])) for i, c in enumerate(cols)}
+    return {c: (None if v is None else v[0]) for c, v in exact_percentiles(df, cols, [0.5], weight).items()}
 
 
 def apply_fill(df: DataFrame, values: dict[str, float | None], default: float | None = 0.0) -> DataFrame:
@@ -138,11 +156,10 @@ def demographic_aggs(df: DataFrame) -> list[Column]:
 
 
 def fit_medians_and_demographics(df: DataFrame, cols: list[str]) -> tuple[dict, dict[str, float]]:
-    """Column medians of ``cols`` and the demographic fill values, in one aggregation."""
-    aggs = [F.percentile(q(c), 0.5).alias(f"_m{i}") for i, c in enumerate(cols)] + demographic_aggs(df)
+    """Column medians of ``cols`` and the demographic fill values."""
+    aggs = demographic_aggs(df)
     row = df.agg(*aggs).first().asDict() if aggs else {}
-    medians = {c: (None if row[f"_m{i}"] is None else float(row[f"_m{i}"])) for i, c in enumerate(cols)}
-    return medians, demographic_values(row, df.columns)
+    return fit_medians(df, cols), demographic_values(row, df.columns)
 
 
 def demographic_values(fitted: dict, columns: list[str]) -> dict[str, float]:
@@ -186,11 +203,10 @@ def fit_caps(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99,
     """(lower, upper) percentile caps per column, linearly interpolated unless approximate."""
     if not cols:
         return {}
-    if approx:
-        agg = lambda c: F.percentile_approx(q(c), [lo, hi], accuracy)
-    else:
-        agg = lambda c: F.percentile(q(c), F.array(F.lit(lo), F.lit(hi)))
-    row = df.agg(*[agg(c).alias(f"_q{i}") for i, c in enumerate(cols)]).first()
+    if not approx:
+        return {c: ((None, None) if v is None else (v[0], v[1]))
+                for c, v in exact_percentiles(df, cols, [lo, hi]).items()}
+    row = df.agg(*[F.percentile_approx(q(c), [lo, hi], accuracy).alias(f"_q{i}") for i, c in enumerate(cols)]).first()
     out = {}
     for i, c in enumerate(cols):
         v = row[f"_q{i}"]
