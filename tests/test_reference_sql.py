@@ -64,6 +64,7 @@ PAIRS = [
     (featuring.rolling_min, featuring.ROLLING_MIN_SQL),
     (featuring.rolling_max, featuring.ROLLING_MAX_SQL),
     (featuring.aligned_inputs, featuring.ALIGNED_INPUTS_SQL),
+    (featuring.available_columns, featuring.AVAILABLE_COLUMNS_SQL),
     (storage.csv_round_trip, storage.CSV_ROUND_TRIP_SQL),
     (storage.raw_fetch, storage.RAW_FETCH_SQL),
     (storage.fallback_source, storage.FALLBACK_SOURCE_SQL),

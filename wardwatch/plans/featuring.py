@@ -328,10 +328,23 @@ FEATURE_GROUPS = {"vital": VITALS, "key_lab": KEY_LABS, "lab": LABS, "demographi
 
 
 def available_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column group, the listed columns the observation table has, in list order."""
-    have = observations(spark, folder).columns
-    rows = [(g, i, c) for g, cols in FEATURE_GROUPS.items() for i, c in enumerate(clean.present_in(have, cols))]
-    return spark.createDataFrame(rows, "group string, position int, column string")
+    """Per column group, the listed columns the observation table has, in list
+    order, with the number of rows in which each holds a value (one aggregation)."""
+    df = observations(spark, folder)
+    listed = [(g, i, c) for g, cols in FEATURE_GROUPS.items()
+              for i, c in enumerate(clean.present_in(df.columns, cols))]
+    names = sorted({c for _, _, c in listed})
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in names])
+    rows = F.explode(F.array(*[F.struct(F.lit(g).alias("group"), F.lit(i).alias("position"),
+                                        F.lit(c).alias("column"), F.col(c).alias("present"))
+                               for g, i, c in listed]))
+    return counts.select(rows.alias("r")).select("r.*")
+
+
+AVAILABLE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{g}' AS \"group\", {i} AS position, '{c}' AS \"column\", count({nz(c)}) AS present FROM icu_hours"
+    for g, cols in {"vital": VITALS, "key_lab": KEY_LABS, "lab": LABS, "demographic": DEMOGRAPHICS}.items()
+    for i, c in enumerate(cols))
 
 
 def aligned_inputs(spark: SparkSession, folder: str) -> DataFrame:
