@@ -10,10 +10,6 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # input splits and post-shuffle partitions of about 256 MB: a very large
-    # scan gets fewer, fuller tasks; adaptive execution merges small ones
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
