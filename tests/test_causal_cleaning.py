@@ -64,3 +64,20 @@ def test_causal_rows_ignore_later_readings(spark, data_root):
     a = rows_of(out.where("ICULOS <= 10").select(*cols).toPandas(), cols)
     b = rows_of(early.select(*cols).toPandas(), cols)
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["preprocess", "preprocess_causal"])
+def test_cleaning_unchanged_when_patients_are_split_into_chunks(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.001")
+    job = getattr(cleaning, name)
+    plain = job(spark, folder).toPandas()
+    spark.conf.set("wardwatch.hotEntityRows", "20")
+    spark.conf.set("wardwatch.chunkRows", "7")
+    try:
+        chunked = job(spark, folder).toPandas()
+    finally:
+        spark.conf.unset("wardwatch.hotEntityRows")
+        spark.conf.unset("wardwatch.chunkRows")
+    cols = list(plain.columns)
+    assert len(plain) > 0
+    assert rows_of(chunked, cols) == rows_of(plain, cols)
