@@ -311,8 +311,14 @@ def sequence_ensemble(spark: SparkSession, folder: str, trials: int = 3) -> Data
 
 
 def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save a bundle, load it back, align, scale and score the test
-    patients, and report metrics at the stored threshold."""
+    """Train and save a bundle on the raw observation rows, load it back, align
+    the test patients' rows to its feature list and score them, and report
+    metrics at the stored threshold.
+
+    The tree members were fitted on unscaled inputs with gaps as 0, so the
+    rows are aligned the same way; the bundle's fitted scaler is kept for
+    members that need scaled inputs and is not applied here.
+    """
     work = stores.job_folder(spark, "evaluate_saved_model")
     raw = observations(spark, folder)
     assignment = _splits_for(spark, raw, work)
