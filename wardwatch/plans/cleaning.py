@@ -271,7 +271,7 @@ def cleaning_audit_frame(df: DataFrame, sparse_limit: float = 0.99, panel: Panel
     kept = list(df.columns)
     measures = [c for c in MEASURES if c in kept]
     demos = [c for c in kept if c not in measures]
-    both = ordered._scan(df, measures, panel, forward=True, backward=False, lead_fill=False)
+    both = ordered.fill_forward(df, measures, panel)
     both = both.select(*kept, *[F.col(c).alias(f"_ff_{c}") for c in measures])
     lead = ordered.fill_forward_backward(df, measures, panel).select(
         *panel.id_cols, *[F.col(c).alias(f"_fb_{c}") for c in measures])
