@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import components
+from wardwatch.llm.idfilter import IdFilter
 from wardwatch.llm.textbytes import (BYTE_CODES, LOWER, blocks, byte_view, mix, prefix_sums, rows_of, span_hash,
                                      table_path, word_spans)
 from wardwatch.session import cut_lineage
@@ -199,8 +200,8 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
                               .selectExpr("x.node as a", "y.node as b").distinct()))
 
     first = digests.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    involved = first.join(shared.select("node").distinct(), "node", "left_semi")
-    known = cut_lineage(texts.join(involved, "doc_id").select("node", "text"))
+    involved = cut_lineage(first.join(shared.select("node").distinct(), "node", "left_semi"))
+    known = cut_lineage(IdFilter(involved).keep(texts).join(involved, "doc_id").select("node", "text"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(known.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")

@@ -30,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.llm.idfilter import IdFilter
 from wardwatch.llm.textbytes import blocks, byte_view, mix, prefix_sums, span_hash, table_path
 from wardwatch.session import cut_lineage
 
@@ -238,7 +239,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, runs_per_task: int = RUNS
 
     by_doc = runs.where("anchor is not null").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "part", "start", "windows")).alias("runs"))
-    pieces = texts.join(by_doc, "doc_id").mapInArrow(
+    pieces = IdFilter(by_doc.select("doc_id")).keep(texts).join(by_doc, "doc_id").mapInArrow(
         _cut_runs(length), "anchor long, part long, doc_id long, start int, bytes binary")
     found = cut_lineage(pieces.repartition(F.col("anchor"), F.col("part")).sortWithinPartitions("anchor", "part")
                         .mapInArrow(_sort_runs(length), "doc_id long, start int, stop int, window long"))
@@ -266,8 +267,13 @@ def _without_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return docs.join(by_doc, "doc_id", "left")
+    """Give every document its spans; texts that lose nothing stay where they are."""
+    named = cut_lineage(spans.groupBy(F.col("doc_id").alias("span_doc")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("spans")))
+    some = IdFilter(named.select(F.col("span_doc").alias("doc_id")))
+    cut = some.keep(docs)
+    cut = cut.join(named, cut["doc_id"] == named["span_doc"], "left").select(*[cut[c] for c in docs.columns], named["spans"])
+    return cut.union(some.keep(docs, among=False).select("*", F.lit(None).cast(named.schema["spans"].dataType)))
 
 
 def removal_report(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -300,10 +306,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 yield part.set_column(part.schema.get_field_index("text"), "text", text).select(columns)
 
     columns = docs.columns
-    spans = repeated_spans(docs, length)
-    by_doc = spans.groupBy(F.col("doc_id").alias("span_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    joined = docs.join(by_doc, docs["doc_id"] == by_doc["span_doc"], "left").select(docs["*"], by_doc["spans"])
-    return joined.mapInArrow(run, docs.schema)
+    return _with_spans(docs, repeated_spans(docs, length)).mapInArrow(run, docs.schema)
 
 
 def deduplicated_corpus(spark: SparkSession, folder: str) -> DataFrame:
