@@ -38,21 +38,29 @@ def _words(text: str = "text") -> Column:
     return F.filter(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), SEPARATORS), lambda w: w != "")
 
 
-def _buckets(words: Column) -> Column:
-    """Hash buckets of a text's n-grams: the last three characters of each word, and each pair of words.
+def _hashed(docs: DataFrame, *more: str) -> DataFrame:
+    """Add the text's words, the hash of each word and the hash of each pair of neighbours."""
+    words = docs.select("doc_id", "text", *more, _words().alias("words"))
+    hashes = words.select("*", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    # a word that repeats the one before it forms a pair of bucket 0, whatever the word
+    pairs = F.zip_with(F.slice("hashes", F.lit(1), F.greatest(F.size("hashes") - 1, F.lit(0))), F.slice("hashes", 2, 1 << 30),
+                       lambda x, y: F.when(x == y, x.bitwiseAND(F.lit(-BUCKETS))).otherwise(F.xxhash64(x, y)))
+    return hashes.select("*", pairs.alias("pairs"))
+
+
+def _joined(a: Column, b: str, distance: int) -> Column:
+    """Hash of each element of ``a`` with the element of ``b`` that stands ``distance`` further on."""
+    last = F.greatest(F.size(b) - distance, F.lit(0))
+    return F.zip_with(F.slice(a, F.lit(1), last), F.slice(b, distance + 1, 1 << 30), lambda x, y: F.xxhash64(x, y))
 
-    A word that repeats the one before it forms one and the same pair, whatever the word.
-    """
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
 
-    repeated = F.lit(" ")
-    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.when(
-        b.isNotNull(), F.when(a == b, bucket(repeated)).otherwise(bucket(a, b))))
-    return F.concat(F.transform(words, lambda w: bucket(F.right(w, F.lit(3)))), F.filter(pairs, lambda x: x.isNotNull()))
+def _buckets() -> Column:
+    """Hash buckets of a text's n-grams: the last three characters of each word, and each pair of words."""
+    return F.concat(F.transform("words", lambda w: F.xxhash64(F.right(w, F.lit(3))).bitwiseAND(F.lit(BUCKETS - 1))),
+                    F.transform("pairs", lambda p: p.bitwiseAND(F.lit(BUCKETS - 1))))
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words() -> Column:
     """Number of words inside five-word windows that stand in the text twice or more."""
     def covered(windows: Column) -> Column:
         # windows in order of their hash and place: equal neighbours are repeats
@@ -68,9 +76,8 @@ def _repeated_words(words: Column) -> Column:
 
         return _let(_let(placed, places), total)
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.xxhash64(
-        *[F.get(words, i + k) for k in range(WINDOW)]))
-    return F.when(F.size(words) < WINDOW, 0).otherwise(_let(hashes, lambda h: F.when(
+    four = _joined(F.col("pairs"), "pairs", 2)
+    return F.when(F.size("hashes") < WINDOW, 0).otherwise(_let(_joined(four, "hashes", 4), lambda h: F.when(
         F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))).cast("long")
 
 
@@ -81,13 +88,13 @@ def _repeated_lines() -> Column:
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
-    """Return ``doc_id, words`` and the counts the rules use, with ``base_failed``."""
+    """Return ``doc_id, words, pairs`` and the counts the rules use, with ``base_failed``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    counted = docs.select("doc_id", "text", _words().alias("words")).select(
-        "doc_id", "words", F.size("words").cast("long").alias("n_words"),
+    counted = _hashed(docs).select(
+        "doc_id", "words", "pairs", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        _repeated_lines().alias("n_dup_lines"), _repeated_words(F.col("words")).alias("n_repeat_words"))
+        _repeated_lines().alias("n_dup_lines"), _repeated_words().alias("n_repeat_words"))
     return counted.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
 
 
@@ -99,7 +106,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     marked = docs.select("doc_id", "text").join(
         trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)), "doc_id", "left")
-    counts = marked.select("is_trusted", F.explode(_buckets(_words())).alias("bucket")).groupBy("bucket").agg(
+    counts = _hashed(marked, "is_trusted").select("is_trusted", F.explode(_buckets()).alias("bucket")).groupBy("bucket").agg(
         F.count("*").alias("raw"), F.count("is_trusted").alias("target")).collect()
     raw, target = [1.0] * BUCKETS, [1.0] * BUCKETS
     for row in counts:
@@ -116,8 +123,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 def select_documents(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Return every document's rule counts, ``base_failed``, ``ratio`` and ``kept``."""
     ratios = F.array(*map(F.lit, bucket_ratios(docs, trusted)))
-    grams = _buckets(F.col("words"))
-    score = F.aggregate(grams, F.lit(0.0), lambda total, b: total + F.get(ratios, b))
+    score = F.aggregate(_buckets(), F.lit(0.0), lambda total, b: total + F.get(ratios, b.cast("int")))
     scored = rule_counts(docs).withColumn("ratio", score / F.greatest(F.lit(1), 2 * F.size("words") - 1))
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
