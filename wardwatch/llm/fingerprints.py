@@ -53,18 +53,21 @@ def _sample(k: int) -> Column:
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """Return ``keys`` and the array ``samples`` for every text with a word.
+    """Return ``keys`` and the array ``samples`` for every text; without words the array is null.
 
     When ``texts`` is partitioned by one of the keys already, no row moves.
     """
     words = F.explode(F.split(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+"))
-    counts = (texts.select(*keys, words.alias("word")).where("word != ''")
-              .select(*keys, F.xxhash64("word").bitwiseAND(F.lit(WORD_MASK)).alias("word"))
-              .groupBy(*keys, "word").agg(F.log(F.count("*")).alias("weight")))
+    # the empty string between separators stands for no word and is never drawn
+    counts = (texts.select(*keys, words.alias("word"))
+              .select(*keys, F.when(F.col("word") == "", -1).otherwise(
+                  F.xxhash64("word").bitwiseAND(F.lit(WORD_MASK))).alias("word"))
+              .groupBy(*keys, "word").agg(F.when(F.col("word") >= 0, F.log(F.count("*"))).alias("weight")))
     # the table has a fixed size of about 4 MB
-    placed = counts.join(F.broadcast(_variates(texts.sparkSession, samples)), F.expr(f"word % {SLOTS} = slot"))
+    placed = counts.join(F.broadcast(_variates(texts.sparkSession, samples)), F.expr(f"pmod(word, {SLOTS}) = slot"))
     drawn = placed.groupBy(*keys).agg(*[_sample(k).alias(f"s{k}") for k in range(samples)])
-    return drawn.select(*keys, F.array(*[F.expr(f"cast(s{k} & {WORD_MASK} as int)") for k in range(samples)]).alias("samples"))
+    names = F.array(*[F.expr(f"cast(s{k} & {WORD_MASK} as int)") for k in range(samples)])
+    return drawn.select(*keys, F.when(F.col("s0").isNotNull(), names).alias("samples"))
 
 
 def likeness(a: str, b: str, samples: int = SAMPLES) -> Column:
@@ -102,17 +105,16 @@ def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
         "o.doc_id", "o.n_chars", "substring(text, 1, cast(n_chars div 3 as int)) as head")
     both = texts.join(heads, "doc_id").selectExpr(
         "doc_id", "n_chars", "text", "concat(substring(text, 1, cast(n_chars - n_chars div 3 as int)), head) as edited")
-    versions = both.selectExpr("doc_id", "stack(2, false, text, true, edited) as (is_edited, text)")
-    prints = cut_lineage(fingerprint_texts(versions, ["doc_id", "is_edited"], samples))
-    own = prints.where("not is_edited").select("doc_id", "samples")
-    edited = prints.where("is_edited").select("doc_id", F.col("samples").alias("edited"))
+    # the digest travels with the edited version, so the texts are shuffled once
+    versions = both.selectExpr("doc_id", "stack(2, null, text, sha2(edited, 256), edited) as (edited_sha256, text)")
+    prints = cut_lineage(fingerprint_texts(versions, ["doc_id", "edited_sha256"], samples))
+    own = prints.where("edited_sha256 is null").select("doc_id", "samples")
+    edited = prints.where("edited_sha256 is not null").select("doc_id", "edited_sha256", F.col("samples").alias("edited"))
     after = own.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("after"))
-    facts = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    return (facts.join(order.select("doc_id", "next_id"), "doc_id").join(own, "doc_id", "left")
-            .join(edited, "doc_id", "left").join(after, "next_id", "left").select(
+    return order.join(own, "doc_id").join(edited, "doc_id").join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", _as_text("samples", samples).alias("fingerprint"),
         _as_text("edited", samples).alias("edited_fingerprint"), likeness("samples", "edited", samples).alias("near_edited"),
-        likeness("samples", "after", samples).alias("near_next")))
+        likeness("samples", "after", samples).alias("near_next"))
 
 
 def fingerprinted_corpus(spark: SparkSession, folder: str) -> DataFrame:
