@@ -75,3 +75,10 @@ def test_hot_positions_cover_every_row(spark, sf001, hot):
                                         F.max("position").alias("hi"),
                                         F.countDistinct("position").alias("d"))
     assert per.where("lo != 0 OR hi != n - 1 OR d != n").count() == 0
+
+
+def test_empty_csv_column_keeps_its_type(spark, sf001, tmp_path):
+    raw = observations(spark, sf001).limit(50).withColumn("EtCO2", F.lit(None).cast("double"))
+    stores.write_csv(raw, str(tmp_path / "copy"))
+    found, source = stores.fallback_scan(spark, [(str(tmp_path / "copy"), "csv")], sf001)
+    assert source.endswith("copy") and dict(found.dtypes) == dict(raw.dtypes)

@@ -60,6 +60,12 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return nan_to_null(r.csv(path))
 
 
+def _typed(df: DataFrame, like: DataFrame) -> DataFrame:
+    """Columns that ``like`` has too get its types; an empty CSV column would be read as text."""
+    types = dict(like.dtypes)
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
 def fallback_scan(spark: SparkSession, candidates: list, folder: str) -> tuple[DataFrame, str]:
     """The first candidate store that exists and holds rows; else the raw observation table.
 
@@ -67,16 +73,17 @@ def fallback_scan(spark: SparkSession, candidates: list, folder: str) -> tuple[D
     CSV candidates are read with a header row.  Returns the frame and the
     name of the source that was read.
     """
+    raw = observations(spark, folder)
     for cand in candidates:
         path, fmt = (cand, "parquet") if isinstance(cand, str) else cand
         try:
-            df = read_csv(spark, path) if fmt == "csv" else read_store(spark, path, fmt)
+            df = _typed(read_csv(spark, path), raw) if fmt == "csv" else read_store(spark, path, fmt)
             if not df.isEmpty():
                 return df, path
             log.info("store %s is empty", path)
         except AnalysisException as e:
             log.info("store %s unreadable: %s", path, str(e).splitlines()[0])
-    return observations(spark, folder), "icu_hours"
+    return raw, "icu_hours"
 
 
 def write_splits(rows: DataFrame, out_dir: str) -> None:

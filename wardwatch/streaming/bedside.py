@@ -5,17 +5,14 @@ The stream
 
 * canonicalises measure names (trimmed, case-insensitive, with the two
   synonyms) and sends unknown names to a quarantine sink;
-* drops re-sent readings (same ``reading_id``) with streaming
-  de-duplication whose state is kept ``dedup_window`` past the arrival
-  watermark;
-* aggregates each micro-batch to partial sums per (patient, measure, hour
-  of ``measured_at``) and writes them under the batch id, overwriting that
-  batch's folder, so a batch replayed after a restart replaces its own
-  output instead of adding to it.
-
-The hourly summary is the sum of the partials, so a reading counts in its
-measured hour however late it arrives, and no aggregation state grows with
-the number of hours.
+* writes each micro-batch's readings under the batch id, by date of
+  measurement, overwriting that batch's folder, so a batch replayed after a
+  restart replaces its own output instead of adding to it.
+
+The hourly summary drops re-sent readings and aggregates.  A copy repeats the
+whole reading, so copies share a date and each date is settled by itself.  The
+stream keeps no state, so a reading counts in its measured hour however late
+or out of order it arrives, and a copy never counts twice.
 """
 
 from __future__ import annotations
@@ -24,9 +21,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from wardwatch.sources.stores import job_folder
+from wardwatch.sources.tables import table_path
 from wardwatch.spec import VITALS
 
 # Accepted spellings (after trimming and lower-casing) of the seven vitals.
@@ -45,32 +42,23 @@ def canonical_measure(col) -> F.Column:
     return out
 
 
-def partials(batch: DataFrame) -> DataFrame:
-    """Per (patient, measure, hour): count, sum, min and max of present values."""
-    v = F.col("value")
-    ok = batch.where(F.col("vital").isNotNull() & v.isNotNull() & ~F.isnan(v))
-    hour = F.date_trunc("hour", F.col("measured_at")).cast("timestamp_ntz")
-    return ok.groupBy("Patient_ID", F.col("vital").alias("measure"), hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-
-
-def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, pattern: str = "*.parquet",
-          dedup_window: str = "7 days", files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream over the Parquet files of ``source_dir`` matching ``pattern``;
-    returns the StreamingQuery."""
-    feed = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", pattern).parquet(source_dir))
+def start(spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_trigger: int = 200,
+          available_now: bool = True):
+    """Start the stream over ``source``, a Parquet file or a folder of them; returns the StreamingQuery."""
+    spark.read.schema(FEED_SCHEMA).parquet(source)  # raises an error when there is no such source
+    # a stream takes a single file only as a pattern, so the last letter becomes one
+    pattern = f"{source[:-1]}[{source[-1]}]"
+    feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
     feed = feed.withColumn("vital", canonical_measure(F.col("measure")))
-    # the watermark needs a zoned timestamp; arrival times are wall-clock UTC
-    feed = feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    feed = feed.withWatermark("_arrival", dedup_window).dropDuplicatesWithinWatermark(["reading_id"])
-    feed = feed.drop("_arrival")
-    part_dir, quarantine_dir = os.path.join(out_dir, "partials"), os.path.join(out_dir, "quarantine")
+    readings_dir, quarantine_dir = os.path.join(out_dir, "readings"), os.path.join(out_dir, "quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("vital").isNull()).drop("vital").write.mode("overwrite").parquet(
             os.path.join(quarantine_dir, f"batch_id={batch_id}"))
-        partials(batch).write.mode("overwrite").parquet(os.path.join(part_dir, f"batch_id={batch_id}"))
+        known = batch.where(F.col("vital").isNotNull()).select(
+            "reading_id", "Patient_ID", F.col("vital").alias("measure"), "value", "measured_at",
+            F.to_date("measured_at").alias("measured_on"))
+        known.write.mode("overwrite").partitionBy("measured_on").parquet(os.path.join(readings_dir, f"batch_id={batch_id}"))
 
     w = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -79,18 +67,14 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, p
 
 def hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Readings, mean, min and max per (patient, measure, hour) from all batches so far."""
-    path = os.path.join(out_dir, "partials")
-    try:
-        p = spark.read.parquet(path)
-    except AnalysisException:
-        # no batch has run yet
-        p = spark.createDataFrame([], "Patient_ID long, measure string, hour_start timestamp_ntz, n long, "
-                                      "s double, lo double, hi double")
-    agg = p.groupBy("Patient_ID", "measure", "hour_start").agg(
-        F.sum("n").alias("readings"), F.sum("s").alias("_s"), F.min("lo").alias("min_value"),
-        F.max("hi").alias("max_value"))
-    return agg.select("Patient_ID", "measure", "hour_start", "readings",
-                      (F.col("_s") / F.col("readings")).alias("mean_value"), "min_value", "max_value")
+    schema = ("reading_id long, Patient_ID long, measure string, value double, measured_at timestamp_ntz, "
+              "batch_id long, measured_on date")
+    readings = spark.read.schema(schema).parquet(os.path.join(out_dir, "readings"))
+    once = readings.dropDuplicates(["measured_on", "reading_id"]).where("value is not null and not isnan(value)")
+    hour = F.date_trunc("hour", F.col("measured_at")).cast("timestamp_ntz")
+    return once.groupBy("Patient_ID", "measure", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"))
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -100,8 +84,7 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
 def bedside_hourly_vitals(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Run the stream over the feed until it is consumed, then return the hourly summary."""
     work = work_dir or job_folder(spark, "bedside_hourly_vitals")
-    q = start(spark, folder, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-              pattern="bedside_feed.parquet")
+    q = start(spark, table_path(folder, "bedside_feed"), os.path.join(work, "out"), os.path.join(work, "checkpoint"))
     q.awaitTermination()
     return hourly_summary(spark, os.path.join(work, "out"))
 
