@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.components import components
 from wardwatch.llm.idfilter import IdFilter
+from wardwatch.llm.steps import stored
 from wardwatch.llm.textbytes import (BYTE_CODES, LOWER, blocks, byte_view, mix, prefix_sums, rows_of, span_hash,
                                      table_path, word_spans)
-from wardwatch.session import cut_lineage
 
 SHINGLE_WORDS = 5
 FOLDED_CODES = BYTE_CODES[LOWER]
@@ -170,7 +170,7 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     more; ``component_id`` is the smallest doc_id reachable by links.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    facts = cut_lineage(texts.mapInArrow(_digests, "doc_id long, n_shingles int, node long, seen long, odd array<long>"))
+    facts = stored(texts.mapInArrow(_digests, "doc_id long, n_shingles int, node long, seen long, odd array<long>"))
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     table = facts.where("seen is not null").groupBy("n_shingles").agg(F.sum("seen").alias("seen")).toArrow()
     counts[table["n_shingles"].to_numpy()] = table["seen"].to_numpy()
@@ -181,7 +181,7 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = texts.mapInArrow(_prefixes(counts, percent), "shingle long, part int, node long, n_shingles int, place int")
     rows = rows.selectExpr("*", "min(node) over (partition by shingle, part) as first",
                            "max(node) over (partition by shingle, part) as last")
-    shared = cut_lineage(rows.where("part > 0 or first != last").drop("part", "first", "last").distinct())
+    shared = stored(rows.where("part > 0 or first != last").drop("part", "first", "last").distinct())
 
     # the hub of a shingle is the node that shares most of its prefix: the likely original of edited copies
     central = shared.groupBy("node").agg((-F.count("*") / F.first("n_shingles")).alias("apart"))
@@ -196,17 +196,17 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         return (pairs.join(summary.alias("x"), F.expr("a = x.node")).join(summary.alias("y"), F.expr("b = y.node"))
                 .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (x.n + y.n)").select("a", "b"))
 
-    tried = cut_lineage(close(ranked.join(hubs, "shingle").where("x.node != y.node").where(near)
+    tried = stored(close(ranked.join(hubs, "shingle").where("x.node != y.node").where(near)
                               .selectExpr("x.node as a", "y.node as b").distinct()))
 
     first = digests.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    involved = cut_lineage(first.join(shared.select("node").distinct(), "node", "left_semi"))
-    known = cut_lineage(IdFilter(involved).keep(texts).join(involved, "doc_id").select("node", "text"))
+    involved = stored(first.join(shared.select("node").distinct(), "node", "left_semi"))
+    known = stored(IdFilter(involved).keep(texts).join(involved, "doc_id").select("node", "text"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(known.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         with_both = with_a.join(known.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        return cut_lineage(with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(percent), "a long, b long"))
+        return stored(with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(percent), "a long, b long"))
 
     links = verify(tried)
     roots = components(links)
@@ -215,9 +215,13 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = shared.join(roots, "node", "left").selectExpr(
         "shingle", "node", "n_shingles", "place", "coalesce(root, node) as root")
     open_ = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    placed = cut_lineage(placed.join(open_.select("shingle"), "shingle", "left_semi"))
-    pairs = (placed.alias("x").join(placed.alias("y"), F.expr("x.shingle = y.shingle and x.root < y.root"))
-             .where(near).selectExpr("x.node as a", "y.node as b").distinct())
+    # a folded summary travels along, so that unlike texts with a common passage never become pairs
+    folded = summary.selectExpr("node", *[f"odd[{i}] ^ odd[{i + 4}] ^ odd[{i + 8}] ^ odd[{i + 12}] as odd{i}" for i in range(4)])
+    placed = stored(placed.join(open_.select("shingle"), "shingle", "left_semi").join(folded, "node"))
+    differing = " + ".join(f"bit_count(x.odd{i} ^ y.odd{i})" for i in range(4))
+    unlike = f"{100 + percent} * ({differing}) > {100 - percent} * (x.n_shingles + y.n_shingles)"
+    pairs = (placed.alias("x").join(placed.alias("y"), F.expr(
+        f"x.shingle = y.shingle and x.root < y.root and not {unlike}")).where(near).selectExpr("x.node as a", "y.node as b").distinct())
     done = tried.union(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
     more = verify(close(pairs).join(done, ["a", "b"], "left_anti"))
     roots = components(links.union(more))

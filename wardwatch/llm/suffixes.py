@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.idfilter import IdFilter
+from wardwatch.llm.steps import stored
 from wardwatch.llm.textbytes import blocks, byte_view, mix, prefix_sums, span_hash, table_path
-from wardwatch.session import cut_lineage
 
 ANCHOR_BYTES = 32
 SORTED_BYTES = 1 << 20
@@ -232,7 +232,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, runs_per_task: int = RUNS
         "*", "row_number() over (partition by anchor, content order by doc_id, start) as copy",
         "min(content) over (partition by anchor) as low", "max(content) over (partition by anchor) as high",
         "count(*) over (partition by anchor) as runs")
-    runs = cut_lineage(runs.where("windows < 0 or copy > 1 or low != high").selectExpr(
+    runs = stored(runs.where("windows < 0 or copy > 1 or low != high").selectExpr(
         "if(windows < 0 or copy > 1, null, anchor) as anchor", "doc_id", "start", "abs(windows) as windows",
         f"if(runs > {runs_per_task}, pmod(content, cast(ceil(runs / {runs_per_task}) as long)), -1) as part"))
     whole = runs.where("anchor is null").selectExpr("doc_id", "start", f"start + windows + {length - 1} as stop")
@@ -241,7 +241,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, runs_per_task: int = RUNS
         F.collect_list(F.struct("anchor", "part", "start", "windows")).alias("runs"))
     pieces = IdFilter(by_doc.select("doc_id")).keep(texts).join(by_doc, "doc_id").mapInArrow(
         _cut_runs(length), "anchor long, part long, doc_id long, start int, bytes binary")
-    found = cut_lineage(pieces.repartition(F.col("anchor"), F.col("part")).sortWithinPartitions("anchor", "part")
+    found = stored(pieces.repartition(F.col("anchor"), F.col("part")).sortWithinPartitions("anchor", "part")
                         .mapInArrow(_sort_runs(length), "doc_id long, start int, stop int, window long"))
     split = found.where("window is not null").selectExpr(
         "*", "row_number() over (partition by window order by doc_id, start) as copy").where("copy > 1")
@@ -268,7 +268,7 @@ def _without_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Give every document its spans; texts that lose nothing stay where they are."""
-    named = cut_lineage(spans.groupBy(F.col("doc_id").alias("span_doc")).agg(
+    named = stored(spans.groupBy(F.col("doc_id").alias("span_doc")).agg(
         F.collect_list(F.struct("start", "stop")).alias("spans")))
     some = IdFilter(named.select(F.col("span_doc").alias("doc_id")))
     cut = some.keep(docs)
