@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 """Text handled at once: bounds the arrays of a task whatever the batch size."""
 
 _SEED = np.random.default_rng(20240229)
