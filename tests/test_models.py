@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardwatch.operators import clean, metrics, models, profile, split
+from wardwatch.plans import splitting, training
 from wardwatch.sources.tables import observations
 
 
@@ -49,3 +50,20 @@ def test_top_features(spark, data):
     assert len(top) == 10 and [r["rank"] for r in top] == list(range(1, 11))
     imps = [r["importance"] for r in top]
     assert imps == sorted(imps, reverse=True)
+
+
+def test_saved_bundle_repeats_the_test_metrics_of_its_training(spark, sf001, tmp_path):
+    splits, bundle = str(tmp_path / "splits"), str(tmp_path / "bundle")
+    splitting.patient_split_job(spark, observations(spark, sf001), splits)
+    small = {n: models.quick(p, trees=2, depth=3) for n, p in models.PRESETS.items()}
+    report = training.train_ensemble_frame(spark.read.parquet(splits), bundle, small)
+    trained = report.where("model_name = 'ensemble' and split = 'test'").first()
+    again = training.saved_model_report(spark, bundle, splits).first()
+    for name in ("auroc", "average_precision", "recall", "specificity"):
+        assert again[name] == pytest.approx(trained[name])
+
+
+def test_sequence_model_scores_patients_it_was_not_fitted_on(spark, sf001, monkeypatch):
+    monkeypatch.setattr(training, "FIT_PATIENTS", 200)
+    scored = training.sequence_score(spark, sf001, epochs=1)
+    assert scored.count() == observations(spark, sf001).count()

@@ -6,8 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wardwatch.operators import metrics, profile
-from wardwatch.plans import evaluation, featuring, ingest, quality, serving, splitting
+from wardwatch.operators import features, metrics, profile, split
+from wardwatch.plans import cleaning, evaluation, featuring, ingest, quality, serving, splitting
+from wardwatch.sources import stores
 from wardwatch.sources.tables import observations
 
 
@@ -69,7 +70,7 @@ def test_sequence_dataset_histories(spark, sf001):
 
 def test_patient_split_job(spark, sf001):
     a = splitting.patient_split(spark, sf001).cache()
-    total = observations(spark, sf001)
+    total = cleaning.preprocess(spark, sf001)  # no clean store yet: the job cleans the raw rows
     assert a.agg(F.sum("rows")).first()[0] == total.count()
     assert a.select("Patient_ID").distinct().count() == a.count()
     shares = {r["split"]: r["n"] for r in a.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -78,6 +79,30 @@ def test_patient_split_job(spark, sf001):
     a.unpersist()
 
 
+def test_patient_split_reads_the_named_clean_store(spark, sf001, tmp_path):
+    few = observations(spark, sf001).where("Patient_ID % 2 = 0")
+    stores.overwrite_clean(few, str(tmp_path / "prepared"))
+    a = splitting.patient_split(spark, sf001, clean_store=str(tmp_path / "prepared"))
+    assert a.agg(F.sum("rows")).first()[0] == few.count()
+
+
+def test_leak_in_written_splits_fails(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "train"), (2, "test"), (1, "test")], "Patient_ID long, split string")
+    stores.write_splits(rows.withColumn("HR", F.lit(80.0)), str(tmp_path / "splits"))
+    with pytest.raises(split.LeakageError):
+        splitting.check_written_splits(spark, str(tmp_path / "splits"))
+
+
+def test_missingness_features_describe_the_rows_before_filling(spark, sf001):
+    raw = observations(spark, sf001)
+    counts = ["vital_count", "vital_missing_count", "key_lab_count", "all_lab_count"]
+    keys = ["Patient_ID", "ICULOS", "csv_index"]
+    want = features.add_missingness_features(raw).select(*keys, *counts).distinct()
+    got = cleaning.featured_rows(raw).select(*keys, *counts)
+    assert got.select("vital_count").distinct().count() > 1
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_split_summary_and_leakage(spark, sf001):
     leak = splitting.split_leakage_check(spark, sf001).collect()
     assert len(leak) == 3 and all(r["shared"] == 0 for r in leak)

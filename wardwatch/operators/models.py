@@ -17,15 +17,20 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.session import checkpoint_dir
+
 log = logging.getLogger(__name__)
 
+ROWS_PER_PARTITION = 100_000
+"""Training rows that one task of a boosting step reads at most."""
+
 
 @dataclass(frozen=True)
 class TreePreset:
@@ -47,12 +52,12 @@ class TreePreset:
                              minInfoGain=self.min_gain, seed=self.seed, cacheNodeIds=True)
 
 
-# The three ensemble members: 300 trees of depth 8 at rate 0.05.  The first
-# two subsample rows and features (0.8); the third uses every row.
+# The three ensemble members: 300 trees of depth 8 at rate 0.05 on 0.8 of the
+# rows.  The first two also see 0.8 of the features at each split.
 PRESETS = {
     "gbm_a": TreePreset(subsample=0.8, feature_subset="0.8", seed=42),
     "gbm_b": TreePreset(subsample=0.8, feature_subset="0.8", seed=43),
-    "gbm_c": TreePreset(subsample=1.0, feature_subset="all", seed=44),
+    "gbm_c": TreePreset(subsample=0.8, feature_subset="all", seed=44),
 }
 
 # Search space of the tuning job: trees, depth, rate, row and column sample, min rows.
@@ -75,17 +80,33 @@ def training_rows(df: DataFrame, label: str, positive_weight: float) -> DataFram
                            "weight": F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))})
 
 
+def tree_rows(train: DataFrame, features: list[str]) -> DataFrame:
+    """Assembled inputs, label and weight alone, in a fixed order.
+
+    Boosting runs thousands of short jobs over these rows, so their partitions
+    follow the cores and the row count, not the shuffle setting.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(train.count() / ROWS_PER_PARTITION))
+    placed = train.withColumn("_order", F.xxhash64(*features, "label")).repartition(parts).sortWithinPartitions("_order")
+    return assembler(features).transform(placed).select("features", "label", "weight")
+
+
 def fit_trees(train: DataFrame, features: list[str], preset: TreePreset) -> PipelineModel:
     """Assembler + weighted gradient-boosted trees; ``train`` has label and weight columns."""
-    return Pipeline(stages=[assembler(features), preset.estimator()]).fit(train)
+    return fit_members(train, features, {"only": preset})["only"]
 
 
 def fit_members(train: DataFrame, features: list[str], presets: dict[str, TreePreset],
                 parallel: int = 3) -> dict[str, PipelineModel]:
     """Fit several members concurrently (each fit is a series of Spark jobs)."""
+    checkpoint_dir(train.sparkSession)  # boosting cuts its lineage there
+    rows = tree_rows(train, features).cache()
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futs = {name: pool.submit(fit_trees, train, features, p) for name, p in presets.items()}
-        return {name: f.result() for name, f in futs.items()}
+        futs = {name: pool.submit(p.estimator().fit, rows) for name, p in presets.items()}
+        fitted = {name: PipelineModel([assembler(features), f.result()]) for name, f in futs.items()}
+    rows.unpersist()
+    return fitted
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, name: str = "score") -> DataFrame:

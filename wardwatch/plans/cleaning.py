@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators import clean, ordered, profile, split
+from wardwatch.operators import clean, features, ordered, profile, split
 from wardwatch.plans.quality import DOUBLE_COLUMNS, TABLE_COLUMNS
 from wardwatch.plans.sqltext import nz
 from wardwatch.session import cut_lineage
@@ -301,11 +301,20 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning_audit_frame(observations(spark, folder))
 
 
+def featured_rows(df: DataFrame) -> DataFrame:
+    """Clean the rows and add every feature family.
+
+    The missingness features tell what was measured, so they are taken from
+    the rows as they came, before sparse columns go and gaps are filled.
+    """
+    cleaned = preprocess_frame(features.add_missingness_features(df)).frame
+    return features.engineer_features(cleaned, missingness=False)
+
+
 def data_pipeline(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Data preparation end to end: ingest the export into the raw store, read it
     back, validate, clean, derive features, then replace the clean store and
     its CSV copy.  Returns the clean store's content."""
-    from wardwatch.operators import features
     from wardwatch.plans import quality
     from wardwatch.sources import stores
     from wardwatch.sources.tables import measure_catalog, table_path
@@ -315,8 +324,7 @@ def data_pipeline(spark: SparkSession, folder: str, work_dir: str | None = None)
     stores.append_raw(spark.read.parquet(table_path(folder, "icu_hours")), raw_store)
     raw = stores.read_store(spark, raw_store)
     valid = quality.validate_frame(raw, measure_catalog(spark, folder), limit=0.40)
-    cleaned = preprocess_frame(valid).frame
-    table = ordered.panel_sort(features.engineer_features(cleaned))
+    table = ordered.panel_sort(featured_rows(valid))
     stores.overwrite_clean(table, clean_store)
     out = stores.read_store(spark, clean_store)
     stores.write_csv(out, f"{work}/clean_csv")

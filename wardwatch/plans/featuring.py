@@ -288,8 +288,8 @@ def compact_features(spark: SparkSession, folder: str) -> DataFrame:
     return compact_features_frame(observations(spark, folder))
 
 
-def sequence_dataset_frame(df: DataFrame, n_entities: int = 5000, length: int = 12) -> DataFrame:
-    """Histories of the sequence model over the n smallest patients.
+def sequence_dataset_frame(df: DataFrame, n_entities: int | None = 5000, length: int = 12) -> DataFrame:
+    """Histories of the sequence model over the n smallest patients (``None``: over all).
 
     Drop numeric columns over 90% missing; fill forward within the patient,
     then the remaining gaps from the next present value down the whole table
@@ -303,7 +303,8 @@ def sequence_dataset_frame(df: DataFrame, n_entities: int = 5000, length: int =
     df = cut_lineage(ordered.fill_forward(df, feats, ICU))
     df = cut_lineage(fill_next_global(df, feats))
     df = clean.apply_fill(df, clean.fit_medians(df, feats), 0.0)
-    df = split.first_n_entities(df, n_entities)
+    if n_entities is not None:
+        df = split.first_n_entities(df, n_entities)
     seq = features.sequence_windows(df, feats, length, keep=IDS)
     return seq.select("Patient_ID", "ICULOS", "csv_index", "label", "seq")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.operators import profile, split
+from wardwatch.plans import cleaning
 from wardwatch.plans.quality import DOUBLE_COLUMNS
 from wardwatch.plans.sqltext import nz
 from wardwatch.sources import stores
@@ -126,13 +127,26 @@ def patient_split_job(spark: SparkSession, source: DataFrame, out_dir: str) -> D
                  r["rows"], r["positive_rate"] or 0.0)
     rows = source.join(assignment.select(ICU.entity, "split"), on=ICU.entity, how="inner")
     stores.write_splits(rows, out_dir)
+    check_written_splits(source.sparkSession, out_dir)
     return assignment
 
 
-def patient_split(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """The whole split job over the clean store (falling back to the raw table)."""
+def check_written_splits(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Shared patients per pair of splits, counted on the written rows; fails when any is non-zero."""
+    return split.check_leakage(spark.read.parquet(out_dir).select(ICU.entity, "split"))
+
+
+def patient_split(spark: SparkSession, folder: str, work_dir: str | None = None,
+                  clean_store: str | None = None) -> DataFrame:
+    """The whole split job over the clean store that data preparation wrote.
+
+    ``clean_store`` names it (by default ``clean`` in the job's folder).  While
+    it is absent or empty, the raw rows are cleaned first.
+    """
     work = work_dir or stores.job_folder(spark, "patient_split")
-    source, used = stores.fallback_scan(spark, [os.path.join(work, "clean")], folder)
+    source, used = stores.fallback_scan(spark, [clean_store or os.path.join(work, "clean")], folder)
+    if used == "icu_hours":
+        source, used = cleaning.preprocess_frame(source).frame, "the cleaned raw table"
     log.info("patient_split read %s", used)
     return patient_split_job(spark, source, os.path.join(work, "splits"))
 
@@ -143,5 +157,7 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Shared patients per pair of splits of the 70/15/15 split; fails when any is non-zero."""
-    return split.check_leakage(split.three_way_split(observations(spark, folder)))
+    """Write the 70/15/15 split and count patients shared by its files; fails when any is non-zero."""
+    out_dir = os.path.join(stores.job_folder(spark, "split_leakage_check"), "splits")
+    patient_split_job(spark, observations(spark, folder), out_dir)
+    return check_written_splits(spark, out_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators import clean, features, metrics, models, profile, split
 from wardwatch.plans import cleaning, featuring, splitting
+from wardwatch.session import cut_lineage
 from wardwatch.sources import stores
 from wardwatch.sources.tables import observations
 from wardwatch.spec import DEMO_FEATURES, ICU
@@ -29,6 +30,9 @@ QUICK_PRESETS = {n: models.quick(p) for n, p in models.PRESETS.items()}
 QUICK_SPACE = {"trees": (10, 40), "depth": (3, 6), "rate": (0.01, 0.2), "subsample": (0.6, 1.0),
                "feature_fraction": (0.6, 1.0), "min_rows": (5, 100)}
 
+FIT_PATIENTS = 5000
+"""Patients whose histories the sequence model is fitted on."""
+
 # Blend of the sequence script: sequence model, tuned trees, fixed trees.
 SEQUENCE_BLEND = {"seq_model": 0.40, "tuned_trees": 0.35, "fixed_trees": 0.25}
 
@@ -93,15 +97,21 @@ def blend(scores: DataFrame, weights: dict[str, float], name: str = "ensemble")
         "model_name", F.lit(name))
 
 
-def train_ensemble_frame(rows: DataFrame, assignment: DataFrame, bundle_dir: str,
+def train_ensemble_frame(rows: DataFrame, bundle_dir: str,
                          presets: dict = models.PRESETS,
                          weights: dict[str, float] = metrics.ENSEMBLE_WEIGHTS) -> DataFrame:
     """Fit the members on train, blend, choose the F1 threshold on validation,
-    report validation and test metrics, save the bundle and the run metrics."""
+    report validation and test metrics, save the bundle and the run metrics.
+
+    ``rows`` has the column ``split``; members see inputs scaled by the
+    training rows' mean and deviation.
+    """
     feats = model_inputs(rows)
-    frames = _split_frames(rows, assignment)
+    frames = {s: rows.where(F.col("split") == s).drop("split") for s in split.SPLITS}
     pw = positive_weight_of(frames["train"])
     frames = {s: prepared(d, feats, pw) for s, d in frames.items()}
+    scaler = clean.fit_scaler(frames["train"], feats)
+    frames = {s: clean.apply_scaler(d, scaler) for s, d in frames.items()}
     train = frames["train"].cache()
     fitted = models.fit_members(train, feats, presets)
     scores = _score_members(fitted, {s: frames[s] for s in ("validation", "test")}, feats).cache()
@@ -111,7 +121,6 @@ def train_ensemble_frame(rows: DataFrame, assignment: DataFrame, bundle_dir: str
     th = metrics.best_threshold(val, ["model_name"]).select("model_name", "threshold")
     report = evaluate_scores(both, ["model_name", "split"], th)
     thr = {r["model_name"]: r["threshold"] for r in th.collect()}
-    scaler = clean.fit_scaler(frames["train"], feats)
     rep_rows = [r.asDict() for r in report.collect()]
     models.save_bundle(bundle_dir, fitted, {
         "features": feats, "threshold": thr.get("ensemble", 0.5), "weights": weights,
@@ -135,9 +144,9 @@ def train_ensemble(spark: SparkSession, folder: str, presets: dict = QUICK_PRESE
     """Read the splits, fit three weighted tree models, blend, tune on validation, test, save."""
     work = stores.job_folder(spark, "train_ensemble")
     raw = observations(spark, folder)
-    assignment = _splits_for(spark, raw, work)
-    rows = spark.read.parquet(os.path.join(work, "splits")).drop("split")
-    return train_ensemble_frame(rows, assignment, os.path.join(work, "bundle"), presets)
+    _splits_for(spark, raw, work)
+    rows = spark.read.parquet(os.path.join(work, "splits"))
+    return train_ensemble_frame(rows, os.path.join(work, "bundle"), presets)
 
 
 def full_training_run(spark: SparkSession, folder: str, presets: dict = QUICK_PRESETS) -> DataFrame:
@@ -145,13 +154,12 @@ def full_training_run(spark: SparkSession, folder: str, presets: dict = QUICK_PR
     work = stores.job_folder(spark, "full_training_run")
     raw = observations(spark, folder)
     stores.append_raw(raw, os.path.join(work, "raw"))
-    clean_rows = cleaning.preprocess_frame(stores.read_store(spark, os.path.join(work, "raw"))).frame
-    feats = features.engineer_features(clean_rows)
+    feats = cleaning.featured_rows(stores.read_store(spark, os.path.join(work, "raw")))
     stores.overwrite_clean(feats, os.path.join(work, "clean"))
     table = stores.read_store(spark, os.path.join(work, "clean"))
-    assignment = _splits_for(spark, table, work)
-    rows = spark.read.parquet(os.path.join(work, "splits")).drop("split")
-    return train_ensemble_frame(rows, assignment, os.path.join(work, "bundle"), presets)
+    _splits_for(spark, table, work)
+    rows = spark.read.parquet(os.path.join(work, "splits"))
+    return train_ensemble_frame(rows, os.path.join(work, "bundle"), presets)
 
 
 def train_boosted_trees(spark: SparkSession, folder: str, presets: dict = models.PRESETS) -> DataFrame:
@@ -196,8 +204,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str, trials: int = 15,
     return out.withColumn("best", F.col("model_name") == best).withColumnRenamed("model_name", "trial")
 
 
-def _sequence_frames(spark: SparkSession, folder: str):
-    seqs = featuring.sequence_dataset_frame(observations(spark, folder))
+def _sequence_frames(seqs: DataFrame):
     assignment = split.tail_split(seqs.select(ICU.entity, F.col("label").alias(ICU.label)))
     rows = seqs.join(assignment.select(ICU.entity, "split"), ICU.entity)
     frames = {s: rows.where(F.col("split") == s).drop("split") for s in split.SPLITS}
@@ -214,7 +221,7 @@ def _ap_auroc(scored: DataFrame) -> dict:
 
 def train_sequence_model(spark: SparkSession, folder: str, epochs: int = 10) -> DataFrame:
     """Weighted classifier over 12-step histories; validation AUROC and AP per epoch."""
-    frames, _ = _sequence_frames(spark, folder)
+    frames, _ = _sequence_frames(featuring.sequence_dataset_frame(observations(spark, folder), FIT_PATIENTS))
     train, valid = frames["train"].cache(), frames["validation"].cache()
     _, history = models.fit_sequence_model(train, valid, epochs, evaluate=_ap_auroc)
     return spark.createDataFrame([(h["epoch"], h["auroc"], h["average_precision"]) for h in history],
@@ -222,12 +229,15 @@ def train_sequence_model(spark: SparkSession, folder: str, epochs: int = 10) ->
 
 
 def sequence_score(spark: SparkSession, folder: str, epochs: int = 10) -> DataFrame:
-    """Score every 12-step history with the fitted sequence model."""
-    frames, _ = _sequence_frames(spark, folder)
+    """Score every 12-step history of every patient with the sequence model.
+
+    The model is fitted on the ``FIT_PATIENTS`` smallest patients.
+    """
+    seqs = cut_lineage(featuring.sequence_dataset_frame(observations(spark, folder), n_entities=None))
+    frames, _ = _sequence_frames(split.first_n_entities(seqs, FIT_PATIENTS))
     model, _ = models.fit_sequence_model(frames["train"].cache(), frames["validation"].cache(), epochs,
                                          evaluate=_ap_auroc)
-    allrows = frames["train"].unionByName(frames["validation"]).unionByName(frames["test"])
-    return models.sequence_probability(model, allrows).select(
+    return models.sequence_probability(model, seqs).select(
         "Patient_ID", "ICULOS", "csv_index", F.col("label").cast("int").alias("label"), "score")
 
 
@@ -277,7 +287,7 @@ def sequence_ensemble(spark: SparkSession, folder: str, trials: int = 3) -> Data
     """Sequence model, tuned trees and fixed trees on the last step of each
     history; blended 0.40 / 0.35 / 0.25; thresholds from validation; per-model
     test comparison with the quality gate (ensemble AUROC >= 0.75)."""
-    frames, pw = _sequence_frames(spark, folder)
+    frames, pw = _sequence_frames(featuring.sequence_dataset_frame(observations(spark, folder), FIT_PATIENTS))
     seq_model, _ = models.fit_sequence_model(frames["train"].cache(), frames["validation"].cache(), 10,
                                              evaluate=_ap_auroc)
     width = len(frames["train"].first()["seq"][0])
@@ -313,20 +323,22 @@ def sequence_ensemble(spark: SparkSession, folder: str, trials: int = 3) -> Data
 def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a bundle on the raw observation rows, load it back, align
     the test patients' rows to its feature list and score them, and report
-    metrics at the stored threshold.
-
-    The tree members were fitted on unscaled inputs with gaps as 0, so the
-    rows are aligned the same way; the bundle's fitted scaler is kept for
-    members that need scaled inputs and is not applied here.
+    metrics at the stored threshold.  The stored scaler is applied to the
+    aligned rows, as it was before fitting.
     """
     work = stores.job_folder(spark, "evaluate_saved_model")
     raw = observations(spark, folder)
-    assignment = _splits_for(spark, raw, work)
-    rows = spark.read.parquet(os.path.join(work, "splits")).drop("split")
-    train_ensemble_frame(rows, assignment, os.path.join(work, "bundle"), QUICK_PRESETS)
-    fitted, manifest = models.load_bundle(spark, os.path.join(work, "bundle"))
-    test = stores.read_split(spark, os.path.join(work, "splits"), "test")
-    aligned = align(test, manifest["features"])
+    _splits_for(spark, raw, work)
+    rows = spark.read.parquet(os.path.join(work, "splits"))
+    train_ensemble_frame(rows, os.path.join(work, "bundle"), QUICK_PRESETS)
+    return saved_model_report(spark, os.path.join(work, "bundle"), os.path.join(work, "splits"))
+
+
+def saved_model_report(spark: SparkSession, bundle_dir: str, splits_dir: str) -> DataFrame:
+    """Metrics of a saved bundle's blended scores on the written test split."""
+    fitted, manifest = models.load_bundle(spark, bundle_dir)
+    test = stores.read_split(spark, splits_dir, "test")
+    aligned = clean.apply_scaler(align(test, manifest["features"]), manifest["scaler"])
     scores = None
     for name, m in fitted.items():
         sc = models.positive_probability(m, aligned).select(*ICU.id_cols, F.col(ICU.label).alias("label"),
