@@ -24,9 +24,9 @@ def grade(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id of every class of similar documents."""
+    """Keep the document of smallest id of every class of similar documents, once if its row is repeated."""
     first = similar.shingle_components(docs).where("doc_id = component_id").selectExpr("doc_id as first_doc")
-    return docs.join(first, docs["doc_id"] == first["first_doc"], "left_semi")
+    return docs.join(first, docs["doc_id"] == first["first_doc"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wardwatch.llm import encoding, ledger, mixing, selection, similar, suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,6 +51,34 @@ def test_repeated_passages(table, odd_texts, runs_per_task):
     assert cut.columns == docs.columns and by_id(cut, "text")[8][0] == "" and by_id(cut, "text")[1][0] is None
 
 
+@pytest.mark.parametrize("parts, runs_per_task", [(1, 2000), (5, 1)])
+def test_repeated_rows_are_one_document(table, odd_texts, parts, runs_per_task):
+    def removed(rows):
+        return {(r.doc_id, i) for r in suffixes.repeated_spans(rows, 100, runs_per_task).collect()
+                for i in range(r.start, r.stop)}
+
+    docs = table(odd_texts)
+    twice = docs.union(docs).repartition(parts)
+    assert removed(twice) == removed(docs)
+    want = by_id(suffixes.remove_repeats(docs), "text")
+    rows = suffixes.remove_repeats(twice).collect()
+    assert len(rows) == 2 * len(want) and all((r.text,) == want[r.doc_id] for r in rows)
+
+
+def test_texts_under_one_id_lose_only_their_own_passages(table, prose):
+    shared, own, other = (" ".join(prose(seed, 80)) for seed in (21, 22, 23))
+    docs = table({1: shared}).union(table({2: shared})).union(table({2: own + other}))
+    assert sorted(r.text for r in suffixes.remove_repeats(docs).collect()) == sorted([shared, "", own + other])
+
+
+def test_near_copies_keep_a_repeated_row_once(spark, table, odd_texts):
+    docs = table(odd_texts)
+    want = sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert len(set(want)) == len(want)
+    kept = corpus_pipeline.drop_near_copies(spark, docs.union(docs), "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == want
+
+
 def shingles(text):
     words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

@@ -16,7 +16,9 @@ different runs are split over tasks, whose first occurrences meet in a second
 step.
 
 Defined results: texts are judged as UTF-8 bytes, null as empty; a text
-shorter than ``length`` loses nothing; matches never cross documents.
+shorter than ``length`` loses nothing; matches never cross documents.  Rows of
+equal id and text are one document and lose the same; different texts under one
+id are documents of their own, in the order of ``version``, a hash of the text.
 """
 
 from __future__ import annotations
@@ -41,6 +43,14 @@ SORTED_BYTES = 1 << 20
 RUNS_PER_TASK = 2000
 """Different runs of one anchor that a single sort takes; more are split."""
 
+PLACE = ["doc_id", "version", "start"]
+"""Where a string starts, in the order in which strings count as earlier."""
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.hash(text).alias("version"), text.alias("text"))
+
 
 def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
     """Rank of every suffix of a sequence of non-negative integers (difference cover modulo 3)."""
@@ -113,16 +123,22 @@ def _runs(length: int):
         row, key = row[begin], grams[anchor[begin]]
         content = mix(span_hash(sums, begin, end + length - 1) * np.uint64(3) + (anchor[begin] - begin).astype(np.uint64))
         doc = part["doc_id"].to_numpy(zero_copy_only=False)[row]
+        version = part["version"].to_numpy()[row]
         start = begin - off[row]
-        order = np.lexsort((start, doc, content, key))
-        again = np.zeros(len(order), bool)
-        again[order[1:]] = (content[order][1:] == content[order][:-1]) & (key[order][1:] == key[order][:-1])
+        order = np.lexsort((start, version, doc, content, key))
+
+        def as_before(*columns: np.ndarray) -> np.ndarray:
+            return np.logical_and.reduce([c[order][1:] == c[order][:-1] for c in columns])
+
+        again, kept = np.zeros(len(order), bool), np.ones(len(order), bool)
+        again[order[1:]] = as_before(content, key)
+        kept[order[1:]] = ~(again[order[1:]] & as_before(doc, version, start))  # else from a repeated row
         # a settled run travels under a key of its own
         key = np.where(again, mix(doc.astype(np.uint64) * np.uint64(1 << 24) + start.astype(np.uint64)), key)
         return pa.RecordBatch.from_pydict({
             "anchor": pa.array(key.view(np.int64)), "content": pa.array(content.view(np.int64)),
-            "doc_id": pa.array(doc), "start": pa.array(start.astype(np.int32)),
-            "windows": pa.array(np.where(again, begin - end, end - begin).astype(np.int32))})
+            "doc_id": pa.array(doc), "version": pa.array(version), "start": pa.array(start.astype(np.int32)),
+            "windows": pa.array(np.where(again, begin - end, end - begin).astype(np.int32))}).filter(pa.array(kept))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +165,8 @@ def _cut_runs(length: int):
                 taken = np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])
                 yield pa.RecordBatch.from_pydict({
                     "anchor": runs.field("anchor"), "part": runs.field("part"),
-                    "doc_id": part["doc_id"].take(pa.array(row)), "start": runs.field("start"),
+                    "doc_id": part["doc_id"].take(pa.array(row)), "version": part["version"].take(pa.array(row)),
+                    "start": runs.field("start"),
                     "bytes": pa.Array.from_buffers(pa.binary(), len(row), [
                         None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[taken])])})
 
@@ -186,9 +203,11 @@ def _sort_runs(length: int):
     with those of its other parts.
     """
     def settled(rows: pa.Table) -> pa.RecordBatch:
-        doc, start, part = (rows[k].to_numpy() for k in ("doc_id", "start", "part"))
-        order = np.lexsort((start, doc))
-        doc, start, part = doc[order], start[order], part[order]
+        doc, version, start, part = (rows[k].to_numpy() for k in (*PLACE, "part"))
+        order = np.lexsort((start, version, doc))
+        place = np.stack([doc, version, start])[:, order]
+        order = order[np.append(True, (place[:, 1:] != place[:, :-1]).any(0))]  # a repeated row brings its runs again
+        doc, version, start, part = doc[order], version[order], start[order], part[order]
         column = rows["bytes"].combine_chunks().take(pa.array(order))
         which, offset, hashes, again = repeated_windows([np.frombuffer(b.as_buffer(), np.uint8) for b in column], length)
         edge = np.ones(len(which) + 1, bool)
@@ -200,7 +219,8 @@ def _sort_runs(length: int):
         end = np.concatenate([start[which[last]] + offset[last], begin[len(first):]]) + length
         hashed = pa.array(hashes[at].view(np.int64), mask=np.arange(len(at)) < len(first))
         return pa.RecordBatch.from_pydict({
-            "doc_id": pa.array(doc[which[at]]), "start": pa.array(begin.astype(np.int32)),
+            "doc_id": pa.array(doc[which[at]]), "version": pa.array(version[which[at]]),
+            "start": pa.array(begin.astype(np.int32)),
             "stop": pa.array(end.astype(np.int32)), "window": hashed})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,27 +245,30 @@ def _sort_runs(length: int):
 
 
 def repeated_spans(docs: DataFrame, length: int = 100, runs_per_task: int = RUNS_PER_TASK) -> DataFrame:
-    """Return ``doc_id, start, stop``: byte spans covered by strings that also start earlier (they may overlap)."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    runs = texts.mapInArrow(_runs(length), "anchor long, content long, doc_id long, start int, windows int")
+    """Return ``doc_id, version, start, stop``: byte spans covered by strings that also start earlier (they may overlap)."""
+    texts = _texts(docs)
+    order = ", ".join(PLACE)
+    runs = texts.mapInArrow(_runs(length), "anchor long, content long, doc_id long, version int, start int, windows int")
+    # rank and row number differ on what a repeated row brings again
     runs = runs.selectExpr(
-        "*", "row_number() over (partition by anchor, content order by doc_id, start) as copy",
+        "*", f"rank() over (partition by anchor, content order by {order}) as copy",
+        f"row_number() over (partition by anchor, content order by {order}) as nth",
         "min(content) over (partition by anchor) as low", "max(content) over (partition by anchor) as high",
         "count(*) over (partition by anchor) as runs")
-    runs = stored(runs.where("windows < 0 or copy > 1 or low != high").selectExpr(
-        "if(windows < 0 or copy > 1, null, anchor) as anchor", "doc_id", "start", "abs(windows) as windows",
+    runs = stored(runs.where("copy = nth and (windows < 0 or copy > 1 or low != high)").selectExpr(
+        "if(windows < 0 or copy > 1, null, anchor) as anchor", *PLACE, "abs(windows) as windows",
         f"if(runs > {runs_per_task}, pmod(content, cast(ceil(runs / {runs_per_task}) as long)), -1) as part"))
-    whole = runs.where("anchor is null").selectExpr("doc_id", "start", f"start + windows + {length - 1} as stop")
+    whole = runs.where("anchor is null").selectExpr(*PLACE, f"start + windows + {length - 1} as stop")
 
-    by_doc = runs.where("anchor is not null").groupBy("doc_id").agg(
+    by_doc = runs.where("anchor is not null").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("anchor", "part", "start", "windows")).alias("runs"))
-    pieces = IdFilter(by_doc.select("doc_id")).keep(texts).join(by_doc, "doc_id").mapInArrow(
-        _cut_runs(length), "anchor long, part long, doc_id long, start int, bytes binary")
+    pieces = IdFilter(by_doc.select("doc_id")).keep(texts).join(by_doc, ["doc_id", "version"]).mapInArrow(
+        _cut_runs(length), "anchor long, part long, doc_id long, version int, start int, bytes binary")
     found = stored(pieces.repartition(F.col("anchor"), F.col("part")).sortWithinPartitions("anchor", "part")
-                        .mapInArrow(_sort_runs(length), "doc_id long, start int, stop int, window long"))
+                        .mapInArrow(_sort_runs(length), "doc_id long, version int, start int, stop int, window long"))
     split = found.where("window is not null").selectExpr(
-        "*", "row_number() over (partition by window order by doc_id, start) as copy").where("copy > 1")
-    return whole.union(found.where("window is null").drop("window")).union(split.select("doc_id", "start", "stop"))
+        "*", f"rank() over (partition by window order by {order}) as copy").where("copy > 1")
+    return whole.union(found.where("window is null").drop("window")).union(split.select(*PLACE, "stop"))
 
 
 def _without_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -268,11 +291,12 @@ def _without_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Give every document its spans; texts that lose nothing stay where they are."""
-    named = stored(spans.groupBy(F.col("doc_id").alias("span_doc")).agg(
+    named = stored(spans.groupBy(F.col("doc_id").alias("span_doc"), F.col("version").alias("span_version")).agg(
         F.collect_list(F.struct("start", "stop")).alias("spans")))
     some = IdFilter(named.select(F.col("span_doc").alias("doc_id")))
     cut = some.keep(docs)
-    cut = cut.join(named, cut["doc_id"] == named["span_doc"], "left").select(*[cut[c] for c in docs.columns], named["spans"])
+    same = (cut["doc_id"] == named["span_doc"]) & (F.hash(cut["text"].cast("string")) == named["span_version"])
+    cut = cut.join(named, same, "left").select(*[cut[c] for c in docs.columns], named["spans"])
     return cut.union(some.keep(docs, among=False).select("*", F.lit(None).cast(named.schema["spans"].dataType)))
 
 
