@@ -1,12 +1,13 @@
 """Models: scores are probabilities, beat chance on held-out patients, and survive a save/load."""
 
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from wardwatch.operators import clean, metrics, models, profile, split
-from wardwatch.plans import splitting, training
+from wardwatch.plans import serving, splitting, training
 from wardwatch.sources.tables import observations
 
 
@@ -67,3 +68,26 @@ def test_sequence_model_scores_patients_it_was_not_fitted_on(spark, sf001, monke
     monkeypatch.setattr(training, "FIT_PATIENTS", 200)
     scored = training.sequence_score(spark, sf001, epochs=1)
     assert scored.count() == observations(spark, sf001).count()
+
+
+@pytest.mark.parametrize("job, fits", [
+    (training.batch_score, 1), (training.top_features, 1), (serving.request_scoring, 1), (training.select_and_test, 3),
+    (training.train_ensemble, 3), (training.full_training_run, 3), (training.evaluate_saved_model, 3),
+    (training.tune_hyperparameters, 15), (training.sequence_ensemble, 15)])
+def test_jobs_fit_full_models(spark, data_root, monkeypatch, job, fits):
+    class Asked(Exception):
+        pass
+
+    def fit_members(train, features, presets, parallel=3):
+        raise Asked(list(presets.values()))
+
+    monkeypatch.setattr(models, "fit_members", fit_members)
+    monkeypatch.setattr(models, "fit_sequence_model", lambda *args, **options: (None, []))
+    with pytest.raises(Asked) as asked:
+        job(spark, os.path.join(data_root, "sf0.001"))
+    presets = asked.value.args[0]
+    assert len(presets) == fits
+    if fits == 15:
+        assert presets == models.sample_presets(15, space=models.SEARCH_SPACE)
+    else:
+        assert all(p in models.PRESETS.values() and (p.trees, p.depth) == (300, 8) for p in presets)

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wardwatch.operators import features, metrics, profile, split
+from wardwatch.operators import features, metrics, models, profile, split
 from wardwatch.plans import cleaning, evaluation, featuring, ingest, quality, serving, splitting
 from wardwatch.sources import stores
 from wardwatch.sources.tables import observations
@@ -145,7 +145,7 @@ def test_raw_ingest_appends(spark, sf001, tmp_path):
 
 
 def test_request_scoring_labels_follow_threshold(spark, sf001):
-    out = serving.request_scoring(spark, sf001).cache()
+    out = serving.request_scoring(spark, sf001, models.quick(models.PRESETS["gbm_a"])).cache()
     parsed = serving.request_features(spark, sf001)
     assert out.count() == parsed.count() > 0
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0

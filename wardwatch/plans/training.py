@@ -24,12 +24,6 @@ from wardwatch.spec import DEMO_FEATURES, ICU
 
 log = logging.getLogger(__name__)
 
-# Smaller members for the registered demonstration runs; the library's
-# defaults are the full presets in ``models.PRESETS``.
-QUICK_PRESETS = {n: models.quick(p) for n, p in models.PRESETS.items()}
-QUICK_SPACE = {"trees": (10, 40), "depth": (3, 6), "rate": (0.01, 0.2), "subsample": (0.6, 1.0),
-               "feature_fraction": (0.6, 1.0), "min_rows": (5, 100)}
-
 FIT_PATIENTS = 5000
 """Patients whose histories the sequence model is fitted on."""
 
@@ -140,7 +134,7 @@ def _splits_for(spark: SparkSession, df: DataFrame, work: str) -> DataFrame:
     return splitting.patient_split_job(spark, df, os.path.join(work, "splits"))
 
 
-def train_ensemble(spark: SparkSession, folder: str, presets: dict = QUICK_PRESETS) -> DataFrame:
+def train_ensemble(spark: SparkSession, folder: str, presets: dict = models.PRESETS) -> DataFrame:
     """Read the splits, fit three weighted tree models, blend, tune on validation, test, save."""
     work = stores.job_folder(spark, "train_ensemble")
     raw = observations(spark, folder)
@@ -149,7 +143,7 @@ def train_ensemble(spark: SparkSession, folder: str, presets: dict = QUICK_PRESE
     return train_ensemble_frame(rows, os.path.join(work, "bundle"), presets)
 
 
-def full_training_run(spark: SparkSession, folder: str, presets: dict = QUICK_PRESETS) -> DataFrame:
+def full_training_run(spark: SparkSession, folder: str, presets: dict = models.PRESETS) -> DataFrame:
     """Raw observations -> clean -> features -> patient split -> ensemble training."""
     work = stores.job_folder(spark, "full_training_run")
     raw = observations(spark, folder)
@@ -181,7 +175,7 @@ def train_boosted_trees(spark: SparkSession, folder: str, presets: dict = models
 
 
 def tune_hyperparameters(spark: SparkSession, folder: str, trials: int = 15,
-                         space: dict = QUICK_SPACE) -> DataFrame:
+                         space: dict = models.SEARCH_SPACE) -> DataFrame:
     """Seeded random search maximising validation average precision; the best
     setting's model (fitted on train) is the result.  One row per trial."""
     raw = observations(spark, folder)
@@ -247,7 +241,7 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     feats = model_inputs(raw)
     frames = _split_frames(raw, split.three_way_split(raw))
     pw = positive_weight_of(frames["train"])
-    model = models.fit_trees(prepared(frames["train"], feats, pw), feats, QUICK_PRESETS["gbm_a"])
+    model = models.fit_trees(prepared(frames["train"], feats, pw), feats, models.PRESETS["gbm_a"])
     return models.positive_probability(model, clean.zero_fill(raw, feats)).select(*ICU.id_cols, "score")
 
 
@@ -257,11 +251,11 @@ def top_features(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     feats = model_inputs(raw)
     frames = _split_frames(raw, split.three_way_split(raw))
     pw = positive_weight_of(frames["train"])
-    model = models.fit_trees(prepared(frames["train"], feats, pw), feats, QUICK_PRESETS["gbm_a"])
+    model = models.fit_trees(prepared(frames["train"], feats, pw), feats, models.PRESETS["gbm_a"])
     return models.feature_importances(model, feats, k)
 
 
-def select_and_test(spark: SparkSession, folder: str, presets: dict = QUICK_PRESETS) -> DataFrame:
+def select_and_test(spark: SparkSession, folder: str, presets: dict = models.PRESETS) -> DataFrame:
     """Compact features; each member fitted on train; the best by validation AP
     gets its F1 threshold from validation and is reported on test."""
     table = featuring.compact_features_frame(observations(spark, folder))
@@ -283,7 +277,7 @@ def select_and_test(spark: SparkSession, folder: str, presets: dict = QUICK_PRES
                                      .withColumnRenamed("specificity", "clinical_specificity")))
 
 
-def sequence_ensemble(spark: SparkSession, folder: str, trials: int = 3) -> DataFrame:
+def sequence_ensemble(spark: SparkSession, folder: str, trials: int = 15) -> DataFrame:
     """Sequence model, tuned trees and fixed trees on the last step of each
     history; blended 0.40 / 0.35 / 0.25; thresholds from validation; per-model
     test comparison with the quality gate (ensemble AUROC >= 0.75)."""
@@ -294,13 +288,13 @@ def sequence_ensemble(spark: SparkSession, folder: str, trials: int = 3) -> Data
     names = [f"f{i}" for i in range(width)]
     last = {s: d.withColumns({n: F.element_at(F.element_at("seq", -1), i + 1) for i, n in enumerate(names)})
             for s, d in frames.items()}
-    cands = {f"trial_{i:02d}": p for i, p in enumerate(models.sample_presets(trials, space=QUICK_SPACE))}
+    cands = {f"trial_{i:02d}": p for i, p in enumerate(models.sample_presets(trials, space=models.SEARCH_SPACE))}
     trials_fit = models.fit_members(last["train"].cache(), names, cands)
     tsc = _score_members(trials_fit, {"validation": last["validation"].withColumn(ICU.label, F.col("label"))}, names)
     best = metrics.curve_metrics(tsc, ["model_name"]).orderBy(F.col("average_precision").desc(),
                                                               "model_name").first()["model_name"]
     trees = {"tuned_trees": trials_fit[best],
-             "fixed_trees": models.fit_trees(last["train"], names, QUICK_PRESETS["gbm_b"])}
+             "fixed_trees": models.fit_trees(last["train"], names, models.PRESETS["gbm_b"])}
     parts = None
     for s in ("validation", "test"):
         d = last[s].withColumn(ICU.label, F.col("label"))
@@ -330,7 +324,7 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     raw = observations(spark, folder)
     _splits_for(spark, raw, work)
     rows = spark.read.parquet(os.path.join(work, "splits"))
-    train_ensemble_frame(rows, os.path.join(work, "bundle"), QUICK_PRESETS)
+    train_ensemble_frame(rows, os.path.join(work, "bundle"))
     return saved_model_report(spark, os.path.join(work, "bundle"), os.path.join(work, "splits"))
 
 
@@ -353,14 +347,15 @@ def align(df: DataFrame, feats: list[str]) -> DataFrame:
     return features.align_to(df, feats)
 
 
-def demo_bundle(spark: SparkSession, folder: str, work: str) -> str:
+def demo_bundle(spark: SparkSession, folder: str, work: str,
+                preset: models.TreePreset = models.PRESETS["gbm_a"]) -> str:
     """Fit the 14-input demo model on the training patients' latest-hour rows and save it."""
     raw = observations(spark, folder)
     frames = _split_frames(raw, split.group_split(raw).withColumn("split", F.when(
         F.col("split") == "test", "validation").otherwise("train")))
     feats = [c for c in DEMO_FEATURES if c in raw.columns]
     pw = positive_weight_of(frames["train"])
-    model = models.fit_trees(prepared(frames["train"], feats, pw), feats, QUICK_PRESETS["gbm_a"])
+    model = models.fit_trees(prepared(frames["train"], feats, pw), feats, preset)
     path = os.path.join(work, "demo_bundle")
     models.save_bundle(path, {"demo": model}, {"features": feats, "threshold": 0.5, "weights": {"demo": 1.0}})
     return path
