@@ -42,6 +42,9 @@ LEAD = 2
 COUNTED_WORDS = 400_000
 """Distinct words a task counts before it hands them on (about 60 MB)."""
 
+WORDS_TOGETHER = 50
+"""Words that may share one reduced word of the shortest length, were all of that length."""
+
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
 
 _CODES = np.random.default_rng(7).integers(0, 2**62, 128, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,7 +82,7 @@ def word_counts(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
 
 def symbols_for(words: int) -> int:
     """Symbols needed so that few of ``words`` words share one reduced word of the shortest length."""
-    return min(len(_CODES) - 1, max(4, round((words / 4) ** (1 / SHORTEST))))
+    return min(len(_CODES) - 1, max(4, round((words / WORDS_TOGETHER) ** (1 / SHORTEST))))
 
 
 def reduced(word: str | F.Column, symbols: int) -> F.Column:
