@@ -78,14 +78,16 @@ def test_jobs_fit_full_models(spark, data_root, monkeypatch, job, fits):
     class Asked(Exception):
         pass
 
-    def fit_members(train, features, presets, parallel=3):
+    def fit_members(train, features, presets, finished_dir=None):
         raise Asked(list(presets.values()))
 
     monkeypatch.setattr(models, "fit_members", fit_members)
-    monkeypatch.setattr(models, "fit_sequence_model", lambda *args, **options: (None, []))
+    monkeypatch.setattr(training, "fit_sequence_model", lambda *args, **options: (None, []))
     with pytest.raises(Asked) as asked:
         job(spark, os.path.join(data_root, "sf0.001"))
     presets = asked.value.args[0]
+    if job is training.sequence_ensemble:  # the fixed member is fitted in the same passes
+        assert presets.pop() == models.PRESETS["gbm_b"]
     assert len(presets) == fits
     if fits == 15:
         assert presets == models.sample_presets(15, space=models.SEARCH_SPACE)

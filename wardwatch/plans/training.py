@@ -2,7 +2,7 @@
 
 Jobs split patients (never rows) into train / validation / test, build the
 feature matrix (numeric inputs, zero-filled), weight the positive class by
-negatives / positives of the training rows, fit MLlib models, blend them,
+negatives / positives of the training rows, fit the members, blend them,
 choose the threshold on validation only and report on test.  Metrics are
 computed with the same grouped operators as the stored-score evaluation.
 """
@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import logging
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators import clean, features, metrics, models, profile, split
+from wardwatch.operators import clean, features, metrics, models, profile, recurrent, split
 from wardwatch.plans import cleaning, featuring, splitting
 from wardwatch.session import cut_lineage
 from wardwatch.sources import stores
@@ -69,15 +70,13 @@ def _split_frames(df: DataFrame, assignment: DataFrame):
 
 
 def _score_members(fitted: dict, frames: dict, feats: list[str]) -> DataFrame:
-    """Scores of every member on every split, as (model_name, split, ids, label, score)."""
-    parts = None
-    for name, m in fitted.items():
-        for s, d in frames.items():
-            sc = models.positive_probability(m, d).select(
-                *ICU.id_cols, F.col(ICU.label).alias("label"), "score").withColumns(
-                {"model_name": F.lit(name), "split": F.lit(s)})
-            parts = sc if parts is None else parts.unionByName(sc)
-    return parts
+    """Scores of every member on every split, as (ids, label, split, model_name, score)."""
+    rows = None
+    for s, d in frames.items():
+        part = d.select(*ICU.id_cols, F.col(ICU.label).alias("label"), F.lit(s).alias("split"), *[F.col(c).alias(f"_{c}") for c in feats])
+        rows = part if rows is None else rows.unionByName(part)
+    renamed = {n: replace(m, features=[f"_{c}" for c in m.features]) for n, m in fitted.items()}
+    return models.member_scores(renamed, rows, [*ICU.id_cols, "label", "split"])
 
 
 def blend(scores: DataFrame, weights: dict[str, float], name: str = "ensemble") -> DataFrame:
@@ -95,10 +94,11 @@ def train_ensemble_frame(rows: DataFrame, bundle_dir: str,
                          presets: dict = models.PRESETS,
                          weights: dict[str, float] = metrics.ENSEMBLE_WEIGHTS) -> DataFrame:
     """Fit the members on train, blend, choose the F1 threshold on validation,
-    report validation and test metrics, save the bundle and the run metrics.
+    report validation and test metrics, save the bundle and record the run.
 
     ``rows`` has the column ``split``; members see inputs scaled by the
-    training rows' mean and deviation.
+    training rows' mean and deviation.  The run goes by the name of the
+    bundle's folder in the table of records that all runs share.
     """
     feats = model_inputs(rows)
     frames = {s: rows.where(F.col("split") == s).drop("split") for s in split.SPLITS}
@@ -120,13 +120,17 @@ def train_ensemble_frame(rows: DataFrame, bundle_dir: str,
         "features": feats, "threshold": thr.get("ensemble", 0.5), "weights": weights,
         "positive_weight": pw, "scaler": scaler, "metrics": rep_rows})
     spark = rows.sparkSession
-    metric_rows = report.unpivot(["model_name", "split"], ["auroc", "average_precision", "threshold",
-                                                          "precision", "recall", "f1", "specificity"],
-                                 "metric", "value").withColumn("features", F.lit(len(feats)))
-    metric_rows.write.mode("append").parquet(os.path.join(bundle_dir, "run_metrics"))
+    out = spark.createDataFrame(rep_rows, report.schema)
+    named = out.unpivot(["model_name", "split"], ["auroc", "average_precision", "threshold", "precision", "recall", "f1",
+                                                  "specificity"], "metric", "value")
+    record = named.select(F.concat_ws("_", "model_name", "split", "metric").alias("metric"), "value")
+    sizes = [("features", float(len(feats))), ("train_size", float(train.count())), ("class_imbalance", pw)]
+    run_id = os.path.basename(os.path.dirname(bundle_dir.rstrip("/")))
+    stores.record_run(record.unionByName(spark.createDataFrame(sizes, record.schema)).withColumn("run_id", F.lit(run_id)),
+                      stores.run_records(spark))
     train.unpersist()
     scores.unpersist()
-    return spark.createDataFrame(rep_rows, report.schema)
+    return out
 
 
 def _splits_for(spark: SparkSession, df: DataFrame, work: str) -> DataFrame:
@@ -164,8 +168,7 @@ def train_boosted_trees(spark: SparkSession, folder: str, presets: dict = models
     feats = model_inputs(raw)
     frames = _split_frames(raw, assignment)
     pw = positive_weight_of(frames["train"])
-    train = prepared(frames["train"], feats, pw).cache()
-    fitted = models.fit_members(train, feats, presets)
+    fitted = models.fit_members(prepared(frames["train"], feats, pw), feats, presets)
     scores = _score_members(fitted, {"validation": prepared(frames["validation"], feats, pw)}, feats)
     rep = evaluate_scores(scores, ["model_name"], 0.5).select("model_name", "auroc", "average_precision")
     info = spark.createDataFrame(
@@ -174,28 +177,33 @@ def train_boosted_trees(spark: SparkSession, folder: str, presets: dict = models
     return info.join(rep, "model_name")
 
 
-def tune_hyperparameters(spark: SparkSession, folder: str, trials: int = 15,
-                         space: dict = models.SEARCH_SPACE) -> DataFrame:
+def tune_hyperparameters(spark: SparkSession, folder: str, trials: int = 15, space: dict = models.SEARCH_SPACE,
+                         work_dir: str | None = None) -> DataFrame:
     """Seeded random search maximising validation average precision; the best
-    setting's model (fitted on train) is the result.  One row per trial."""
+    setting's model (fitted on train) is saved.  One row per trial.
+
+    Finished trials are kept in the job's folder: a search that broke off goes
+    on from there when it is started again with the same ``work_dir``.
+    """
+    work = work_dir or stores.job_folder(spark, "tune_hyperparameters")
     raw = observations(spark, folder)
-    assignment = split.three_way_split(raw)
     feats = model_inputs(raw)
-    frames = _split_frames(raw, assignment)
+    frames = _split_frames(raw, split.three_way_split(raw))
     pw = positive_weight_of(frames["train"])
-    train = prepared(frames["train"], feats, pw).cache()
-    valid = prepared(frames["validation"], feats, pw).cache()
     cands = {f"trial_{i:02d}": p for i, p in enumerate(models.sample_presets(trials, space=space))}
-    fitted = models.fit_members(train, feats, cands, parallel=4)
-    scores = _score_members(fitted, {"validation": valid}, feats)
-    ap = metrics.curve_metrics(scores, ["model_name"]).select("model_name", "auroc", "average_precision")
-    info = spark.createDataFrame(
-        [(n, p.trees, p.depth, p.rate, p.subsample, p.feature_subset, p.min_rows) for n, p in cands.items()],
-        "model_name string, trees int, depth int, rate double, subsample double, feature_subset string, "
-        "min_rows int")
-    out = info.join(ap, "model_name")
-    best = out.orderBy(F.col("average_precision").desc(), "model_name").first()["model_name"]
-    return out.withColumn("best", F.col("model_name") == best).withColumnRenamed("model_name", "trial")
+    fitted = models.fit_members(prepared(frames["train"], feats, pw), feats, cands, finished_dir=os.path.join(work, "trials"))
+    scores = _score_members(fitted, {"validation": prepared(frames["validation"], feats, pw)}, feats)
+    found = metrics.curve_metrics(scores, ["model_name"]).select("model_name", "auroc", "average_precision").collect()
+    best = min(found, key=lambda r: (-r["average_precision"], r["model_name"]))["model_name"]
+    models.save_bundle(os.path.join(work, "best"), {best: fitted[best]}, {"features": feats, "positive_weight": pw})
+    rows = []
+    for r in found:
+        p = cands[r["model_name"]]
+        rows.append((r["model_name"], p.trees, p.depth, p.leaves, p.rate, p.subsample, p.feature_subset, p.min_rows,
+                     r["auroc"], r["average_precision"], r["model_name"] == best))
+    return spark.createDataFrame(
+        rows, "trial string, trees int, depth int, leaves int, rate double, subsample double, feature_subset string, "
+        "min_rows int, auroc double, average_precision double, best boolean")
 
 
 def _sequence_frames(seqs: DataFrame):
@@ -208,18 +216,23 @@ def _sequence_frames(seqs: DataFrame):
     return frames, pw
 
 
-def _ap_auroc(scored: DataFrame) -> dict:
-    r = metrics.curve_metrics(scored.withColumn("g", F.lit(1)), ["g"]).first()
-    return {"auroc": r["auroc"], "average_precision": r["average_precision"]}
+def fit_sequence_model(train: DataFrame, valid: DataFrame, epochs: int = 10) -> tuple[recurrent.SequenceModel, list]:
+    """Train for some epochs; the model of the epoch with the best validation
+    average precision (the earliest on a tie) and the metrics of every epoch."""
+    by_epoch = {f"{i:03d}": m for i, m in enumerate(recurrent.train_epochs(train, epochs), 1)}
+    scored = recurrent.add_sequence_scores(by_epoch, valid)
+    pairs = F.array(*[F.struct(F.lit(e).alias("epoch"), F.col(e).alias("score")) for e in by_epoch])
+    scored = scored.select("label", F.explode(pairs).alias("_s")).select("label", "_s.*")
+    history = sorted(metrics.curve_metrics(scored, ["epoch"]).collect(), key=lambda r: r["epoch"])
+    best = max(history, key=lambda r: r["average_precision"])["epoch"] if history else max(by_epoch)
+    return by_epoch[best], [(int(r["epoch"]), r["auroc"], r["average_precision"]) for r in history]
 
 
 def train_sequence_model(spark: SparkSession, folder: str, epochs: int = 10) -> DataFrame:
-    """Weighted classifier over 12-step histories; validation AUROC and AP per epoch."""
+    """Weighted recurrent classifier over 12-step histories; validation AUROC and AP per epoch."""
     frames, _ = _sequence_frames(featuring.sequence_dataset_frame(observations(spark, folder), FIT_PATIENTS))
-    train, valid = frames["train"].cache(), frames["validation"].cache()
-    _, history = models.fit_sequence_model(train, valid, epochs, evaluate=_ap_auroc)
-    return spark.createDataFrame([(h["epoch"], h["auroc"], h["average_precision"]) for h in history],
-                                 "epoch int, auroc double, average_precision double")
+    _, history = fit_sequence_model(frames["train"], frames["validation"], epochs)
+    return spark.createDataFrame(history, "epoch int, auroc double, average_precision double")
 
 
 def sequence_score(spark: SparkSession, folder: str, epochs: int = 10) -> DataFrame:
@@ -229,9 +242,8 @@ def sequence_score(spark: SparkSession, folder: str, epochs: int = 10) -> DataFr
     """
     seqs = cut_lineage(featuring.sequence_dataset_frame(observations(spark, folder), n_entities=None))
     frames, _ = _sequence_frames(split.first_n_entities(seqs, FIT_PATIENTS))
-    model, _ = models.fit_sequence_model(frames["train"].cache(), frames["validation"].cache(), epochs,
-                                         evaluate=_ap_auroc)
-    return models.sequence_probability(model, seqs).select(
+    model, _ = fit_sequence_model(frames["train"], frames["validation"], epochs)
+    return recurrent.add_sequence_scores({"score": model}, seqs).select(
         "Patient_ID", "ICULOS", "csv_index", F.col("label").cast("int").alias("label"), "score")
 
 
@@ -264,8 +276,8 @@ def select_and_test(spark: SparkSession, folder: str, presets: dict = models.PRE
     frames = _split_frames(table, assignment)
     pw = positive_weight_of(frames["train"])
     frames = {s: prepared(d, feats, pw) for s, d in frames.items()}
-    fitted = models.fit_members(frames["train"].cache(), feats, presets)
-    scores = _score_members(fitted, {"validation": frames["validation"], "test": frames["test"]}, feats).cache()
+    fitted = models.fit_members(frames["train"], feats, presets)
+    scores = cut_lineage(_score_members(fitted, {"validation": frames["validation"], "test": frames["test"]}, feats))
     val = scores.where(F.col("split") == "validation")
     best = metrics.best_model(val.withColumn("run_id", F.lit("select")), order=list(presets)).first()["model_name"]
     th = metrics.best_threshold(val.where(F.col("model_name") == best), ["model_name"])
@@ -281,31 +293,25 @@ def sequence_ensemble(spark: SparkSession, folder: str, trials: int = 15) -> Dat
     """Sequence model, tuned trees and fixed trees on the last step of each
     history; blended 0.40 / 0.35 / 0.25; thresholds from validation; per-model
     test comparison with the quality gate (ensemble AUROC >= 0.75)."""
-    frames, pw = _sequence_frames(featuring.sequence_dataset_frame(observations(spark, folder), FIT_PATIENTS))
-    seq_model, _ = models.fit_sequence_model(frames["train"].cache(), frames["validation"].cache(), 10,
-                                             evaluate=_ap_auroc)
-    width = len(frames["train"].first()["seq"][0])
+    seqs = cut_lineage(featuring.sequence_dataset_frame(observations(spark, folder), FIT_PATIENTS))
+    frames, _ = _sequence_frames(seqs)
+    width = seqs.select(F.size(F.element_at("seq", -1))).first()[0]
     names = [f"f{i}" for i in range(width)]
-    last = {s: d.withColumns({n: F.element_at(F.element_at("seq", -1), i + 1) for i, n in enumerate(names)})
-            for s, d in frames.items()}
+    last = {s: d.withColumns({n: F.element_at(F.element_at("seq", -1), i + 1) for i, n in enumerate(names)}
+                             | {ICU.label: F.col("label")}) for s, d in frames.items()}
     cands = {f"trial_{i:02d}": p for i, p in enumerate(models.sample_presets(trials, space=models.SEARCH_SPACE))}
-    trials_fit = models.fit_members(last["train"].cache(), names, cands)
-    tsc = _score_members(trials_fit, {"validation": last["validation"].withColumn(ICU.label, F.col("label"))}, names)
-    best = metrics.curve_metrics(tsc, ["model_name"]).orderBy(F.col("average_precision").desc(),
-                                                              "model_name").first()["model_name"]
-    trees = {"tuned_trees": trials_fit[best],
-             "fixed_trees": models.fit_trees(last["train"], names, models.PRESETS["gbm_b"])}
-    parts = None
-    for s in ("validation", "test"):
-        d = last[s].withColumn(ICU.label, F.col("label"))
-        for n, m in trees.items():
-            sc = models.positive_probability(m, d).select(*ICU.id_cols, "label", "score").withColumns(
-                {"model_name": F.lit(n), "split": F.lit(s)})
-            parts = sc if parts is None else parts.unionByName(sc)
-        sq = models.sequence_probability(seq_model, frames[s]).select(*ICU.id_cols, "label", "score").withColumns(
+    fitted = models.fit_members(last["train"], names, cands | {"fixed_trees": models.PRESETS["gbm_b"]})
+    searched = _score_members({n: fitted[n] for n in cands}, {"validation": last["validation"]}, names)
+    best = metrics.curve_metrics(searched, ["model_name"]).orderBy(F.col("average_precision").desc(),
+                                                                   "model_name").first()["model_name"]
+    seq_model, _ = fit_sequence_model(frames["train"], frames["validation"])
+    judged = {s: last[s] for s in ("validation", "test")}
+    trees = _score_members({"tuned_trees": fitted[best], "fixed_trees": fitted["fixed_trees"]}, judged, names)
+    for s in judged:
+        own = recurrent.add_sequence_scores({"score": seq_model}, frames[s]).withColumns(
             {"model_name": F.lit("seq_model"), "split": F.lit(s)})
-        parts = parts.unionByName(sq)
-    scores = parts.withColumn("label", F.col("label").cast("int")).cache()
+        trees = trees.unionByName(own.select(*trees.columns))
+    scores = cut_lineage(trees.withColumn("label", F.col("label").cast("int")))
     allm = scores.unionByName(blend(scores, SEQUENCE_BLEND).select(*scores.columns))
     th = metrics.best_threshold(allm.where(F.col("split") == "validation"), ["model_name"]).select(
         "model_name", "threshold")
@@ -333,12 +339,8 @@ def saved_model_report(spark: SparkSession, bundle_dir: str, splits_dir: str) ->
     fitted, manifest = models.load_bundle(spark, bundle_dir)
     test = stores.read_split(spark, splits_dir, "test")
     aligned = clean.apply_scaler(align(test, manifest["features"]), manifest["scaler"])
-    scores = None
-    for name, m in fitted.items():
-        sc = models.positive_probability(m, aligned).select(*ICU.id_cols, F.col(ICU.label).alias("label"),
-                                                            "score").withColumn("model_name", F.lit(name))
-        scores = sc if scores is None else scores.unionByName(sc)
-    ens = blend(scores.withColumn("split", F.lit("test")), manifest["weights"]).drop("split")
+    scores = _score_members(fitted, {"test": aligned}, manifest["features"])
+    ens = blend(scores, manifest["weights"]).drop("split")
     return evaluate_scores(ens, ["model_name"], manifest["threshold"])
 
 

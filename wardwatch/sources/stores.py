@@ -86,6 +86,35 @@ def fallback_scan(spark: SparkSession, candidates: list, folder: str) -> tuple[D
     return raw, "icu_hours"
 
 
+def run_records(spark: SparkSession) -> str:
+    """The table of run records that all training runs share: ``wardwatch.runRecords``,
+    else a folder under the shared checkpoint folder."""
+    return spark.conf.get("wardwatch.runRecords", None) or os.path.join(checkpoint_dir(spark), "run_records")
+
+
+def record_run(record: DataFrame, table: str) -> DataFrame:
+    """Append records (``run_id, metric, value``) to the shared table and return its content.
+
+    What the table has already of a run is left as it is, so a run that is
+    recorded again adds nothing, and a record that broke off is completed.
+    """
+    spark = record.sparkSession
+    record = record.select("run_id", "metric", F.col("value").cast("double"))
+    try:
+        known = spark.read.schema(record.schema).parquet(table)
+        record = record.join(known.select("run_id", "metric"), ["run_id", "metric"], "left_anti")
+    except AnalysisException as missing:
+        log.info("starting the run records at %s: %s", table, str(missing).splitlines()[0])
+    record.coalesce(1).write.mode("append").parquet(table)  # a few dozen rows per run
+    return read_records(spark, table)
+
+
+def read_records(spark: SparkSession, table: str) -> DataFrame:
+    """The shared records, one row per run and metric even where two writers met."""
+    rows = spark.read.schema("run_id string, metric string, value double").parquet(table)
+    return rows.groupBy("run_id", "metric").agg(F.min("value").alias("value"))
+
+
 def write_splits(rows: DataFrame, out_dir: str) -> None:
     """All rows, partitioned by ``split`` (replaces earlier splits)."""
     rows.write.mode("overwrite").partitionBy("split").parquet(out_dir)
