@@ -27,6 +27,8 @@ PAIRS = [
     (cleaning.standard_scale, cleaning.STANDARD_SCALE_SQL),
     (cleaning.outlier_counts, cleaning.OUTLIER_COUNTS_SQL),
     (featuring.lag_features, featuring.LAG_FEATURES_SQL),
+    (featuring.lab_trends, featuring.LAB_TRENDS_SQL),
+    (featuring.sirs_score, featuring.SIRS_SCORE_SQL),
     (featuring.delta_features, featuring.DELTA_FEATURES_SQL),
     (featuring.rolling_stats, featuring.ROLLING_STATS_SQL),
     (featuring.clinical_scores, featuring.CLINICAL_SCORES_SQL),
@@ -90,6 +92,8 @@ WINDOWED = [
     (cleaning.backward_fill, cleaning.BACKWARD_FILL_SQL),
     (cleaning.global_fill, cleaning.GLOBAL_FILL_SQL),
     (featuring.lag_features, featuring.LAG_FEATURES_SQL),
+    (featuring.lab_trends, featuring.LAB_TRENDS_SQL),
+    (featuring.sirs_score, featuring.SIRS_SCORE_SQL),
     (featuring.rolling_stats, featuring.ROLLING_STATS_SQL),
     (featuring.entity_timeline, featuring.ENTITY_TIMELINE_SQL),
     (featuring.sequence_windows, featuring.SEQUENCE_WINDOWS_SQL),

@@ -7,9 +7,13 @@ of the same patient-hour in the observation table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardwatch.operators import metrics
-from wardwatch.sources.tables import model_scores, observations
+from wardwatch.operators import calibrate, metrics
+from wardwatch.session import cut_lineage
+from wardwatch.sources import stores
+from wardwatch.sources.tables import model_scores, observations, validation_scores
+from wardwatch.spec import ICU
 
 _SCORED = """
 WITH lab AS (SELECT Patient_ID, ICULOS, max(SepsisLabel) AS label FROM icu_hours GROUP BY 1, 2),
@@ -283,3 +287,66 @@ SELECT run_id, model_name, Patient_ID, first_alert, onset, onset - first_alert A
 FROM alerts JOIN onset USING (Patient_ID)
 """
 
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, model and tenth of the score range: observed rate against mean score,
+    before and after a logistic recalibration fitted on the validation scores."""
+    hours = observations(spark, folder)
+    fits = calibrate.fit_logistic(metrics.scored_rows(validation_scores(spark, folder), hours))
+    return calibrate.calibration_table(metrics.scored_rows(model_scores(spark, folder), hours), fits).select(
+        *metrics.GROUPS, "bin", "rows", "mean_score", "observed_rate", "mean_calibrated", "intercept", "slope")
+
+
+def training_sizes(tests: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per run, rows and class imbalance of the patients it has no score of.
+
+    Only the scored patients are counted per run; the rest follows from the
+    table's totals.
+    """
+    label = F.col(ICU.label)
+    per_patient = hours.groupBy(ICU.entity).agg(F.count(F.lit(1)).alias("rows"), F.count_if(label == 0).alias("negatives"),
+                                                F.count_if(label == 1).alias("positives"))
+    names = ("rows", "negatives", "positives")
+    total = per_patient.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in names]).first()
+    scored = tests.select("run_id", ICU.entity).distinct().join(per_patient, ICU.entity, "left")
+    rest = scored.groupBy("run_id").agg(*[(F.lit(t) - F.coalesce(F.sum(c), F.lit(0))).alias(c) for c, t in zip(names, total)])
+    return rest.select("run_id", F.col("rows").cast("double").alias("train_size"),
+                       (F.col("negatives") / F.greatest(F.col("positives"), F.lit(1))).alias("class_imbalance"))
+
+
+def run_record(validation: DataFrame, test: DataFrame, hours: DataFrame) -> DataFrame:
+    """``run_id, metric, value``: training size and imbalance, each model's validation average
+    precision, and the blend's validation and test metrics at its best validation threshold."""
+    def blended(scores: DataFrame) -> DataFrame:
+        blend = metrics.weighted_ensemble(scores).withColumn("score", F.round("score", 6))
+        return metrics.scored_rows(blend, hours)
+
+    def long(df: DataFrame, names: dict[str, str]) -> DataFrame:
+        return df.select("run_id", *[F.col(c).alias(n) for c, n in names.items()]).unpivot(
+            "run_id", list(names.values()), "metric", "value")
+
+    run = ["run_id"]
+    val, judged = cut_lineage(blended(validation)), cut_lineage(blended(test))
+    models = metrics.average_precision(metrics.scored_rows(validation, hours))
+    chosen = metrics.best_threshold(val, run)
+    thresholds = judged.select("run_id").distinct().join(chosen, run, "left").fillna({"threshold": 0.5})
+    counts = metrics.confusion_at(judged, thresholds, run)
+    rates = metrics.rates(*[F.col(c) for c in ("tn", "fp", "fn", "tp")])
+    at_best = counts.select("run_id", *[v.alias(k) for k, v in rates.items()])
+    sizes = training_sizes(validation.select("run_id", ICU.entity).unionByName(test.select("run_id", ICU.entity)), hours)
+    return (long(sizes, {"train_size": "train_size", "class_imbalance": "class_imbalance"})
+            .unionByName(models.select("run_id", F.concat("model_name", F.lit("_val_auprc")).alias("metric"),
+                                       F.col("average_precision").alias("value")))
+            .unionByName(long(metrics.curve_metrics(val, run), {"average_precision": "ensemble_val_auprc",
+                                                                "auroc": "ensemble_val_auroc"}))
+            .unionByName(long(chosen, {"threshold": "best_threshold", "f1": "best_f1_val"}))
+            .unionByName(long(metrics.curve_metrics(judged, run), {"average_precision": "test_auprc", "auroc": "test_auroc"}))
+            .unionByName(long(at_best, {"f1": "test_f1", "recall": "test_recall", "precision": "test_precision"})))
+
+
+def run_metrics_sink(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Record every run of the score tables in the table that all runs share; returns these runs' records."""
+    record = cut_lineage(run_record(validation_scores(spark, folder), model_scores(spark, folder),
+                                    observations(spark, folder)))
+    stores.record_run(record, table or stores.run_records(spark))
+    return record

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardwatch.functions.missing import flag
 from wardwatch.functions.rules import FLAG_RULES
 from wardwatch.functions.rules import clinical_scores as rule_columns
 from wardwatch.operators import clean, features, ordered, profile, split
@@ -368,3 +369,63 @@ SELECT {_IDS}, SepsisLabel, {", ".join(
     for c in DEMO_FEATURES)}
 FROM a, s
 """
+
+
+def sirs_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The four systemic-inflammation criteria per patient-hour, their count, and the partial qSOFA."""
+    df = observations(spark, folder)
+    holds = {
+        "SIRS_Temperature": flag((F.col("Temp") > 38) | (F.col("Temp") < 36)),
+        "SIRS_Heart_Rate": flag(F.col("HR") > 90),
+        "SIRS_Respiration": flag((F.col("Resp") > 20) | (F.col("PaCO2") < 32)),
+        "SIRS_White_Cells": flag((F.col("WBC") > 12) | (F.col("WBC") < 4)),
+    }
+    count = sum(list(holds.values())[1:], list(holds.values())[0])
+    return df.select(*IDS, *[c.alias(n) for n, c in holds.items()], count.cast("int").alias("SIRS_Score"),
+                     flag(count >= 2).alias("SIRS_Positive"), rule_columns(df.columns)["qSOFA_partial"].alias("qSOFA_partial"))
+
+
+_SIRS = {"Temperature": f"{nz('Temp')} > 38 OR {nz('Temp')} < 36", "Heart_Rate": f"{nz('HR')} > 90",
+         "Respiration": f"{nz('Resp')} > 20 OR {nz('PaCO2')} < 32", "White_Cells": f"{nz('WBC')} > 12 OR {nz('WBC')} < 4"}
+SIRS_SCORE_SQL = f"""
+WITH s AS (SELECT {_IDS}, {", ".join(f"{_flag_sql(e)} AS SIRS_{n}" for n, e in _SIRS.items())},
+  {_flag_sql(f"{nz('Resp')} > 22")} + {_flag_sql(f"{nz('SBP')} <= 100")} AS qSOFA_partial FROM icu_hours)
+SELECT *, {" + ".join(f"SIRS_{n}" for n in _SIRS)} AS SIRS_Score,
+  CAST({" + ".join(f"SIRS_{n}" for n in _SIRS)} >= 2 AS INTEGER) AS SIRS_Positive FROM s
+"""
+
+
+def lab_trends_frame(df: DataFrame, labs: list[str] = KEY_LABS) -> DataFrame:
+    """Per patient and hour, each lab's change against its last measured value, and the change of that change.
+
+    Rows of an hour are merged first (the largest export index that has a value
+    counts).  That leaves a patient, and the readings linked to none, at most
+    one row per hour of stay, so the windows stay small whatever the row count.
+    """
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct(ICU.tiebreak, c)))[c].alias(c) for c in labs]
+    hours = df.groupBy(ICU.entity, ICU.time).agg(*newest)
+    before = Window.partitionBy(ICU.entity).orderBy(ICU.time).rowsBetween(Window.unboundedPreceding, -1)
+    for name, of in (("{}_change", "{}"), ("{}_change_of_change", "{}_change")):
+        hours = hours.withColumns({name.format(c): F.col(of.format(c)) - F.last(of.format(c), ignorenulls=True).over(before)
+                                   for c in labs})
+    return hours.select(ICU.entity, ICU.time, *[f"{c}_{n}" for c in labs for n in ("change", "change_of_change")])
+
+
+def lab_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of the key labs from one measurement to the next."""
+    return lab_trends_frame(observations(spark, folder))
+
+
+def _lab_trend_sql(c: str) -> str:
+    """One lab by self-contained steps over its measured hours alone."""
+    return f"""SELECT Patient_ID, ICULOS, '{c}' AS lab, v - lag(v) OVER w AS change,
+  (v - lag(v) OVER w) - (lag(v) OVER w - lag(v, 2) OVER w) AS change_of_change
+FROM (SELECT Patient_ID, ICULOS, arg_max({nz(c)}, csv_index) FILTER ({nz(c)} IS NOT NULL) AS v FROM icu_hours GROUP BY 1, 2)
+WHERE v IS NOT NULL WINDOW w AS (PARTITION BY Patient_ID ORDER BY ICULOS)"""
+
+
+LAB_TRENDS_SQL = "WITH t AS (" + " UNION ALL ".join(map(_lab_trend_sql, KEY_LABS)) + """)
+SELECT h.Patient_ID, h.ICULOS, """ + ", ".join(
+    f"max({n}) FILTER (lab = '{c}') AS {c}_{n}" for c in KEY_LABS for n in ("change", "change_of_change")) + """
+FROM (SELECT DISTINCT Patient_ID, ICULOS FROM icu_hours) h LEFT JOIN t USING (Patient_ID, ICULOS) GROUP BY 1, 2
+"""

@@ -42,6 +42,11 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_scores")
 
 
+def validation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the same runs on their validation patients."""
+    return read_table(spark, folder, "validation_scores")
+
+
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "score_requests")
 
