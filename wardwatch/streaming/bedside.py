@@ -5,13 +5,12 @@ The stream
 
 * canonicalises measure names (trimmed, case-insensitive, with the two
   synonyms) and sends unknown names to a quarantine sink;
-* writes each micro-batch's readings under the batch id, by date of
-  measurement, overwriting that batch's folder, so a batch replayed after a
-  restart replaces its own output instead of adding to it.
+* writes each micro-batch's readings under the batch id, overwriting that
+  batch's folder, so a batch replayed after a restart replaces its own output
+  instead of adding to it.
 
-The hourly summary drops re-sent readings and aggregates.  A copy repeats the
-whole reading, so copies share a date and each date is settled by itself.  The
-stream keeps no state, so a reading counts in its measured hour however late
+The hourly summary drops re-sent readings and aggregates.  The stream keeps no
+state, so a reading counts in its measured hour however late
 or out of order it arrives, and a copy never counts twice.
 """
 
@@ -56,23 +55,25 @@ def start(spark: SparkSession, source: str, out_dir: str, checkpoint: str, files
         batch.where(F.col("vital").isNull()).drop("vital").write.mode("overwrite").parquet(
             os.path.join(quarantine_dir, f"batch_id={batch_id}"))
         known = batch.where(F.col("vital").isNotNull()).select(
-            "reading_id", "Patient_ID", F.col("vital").alias("measure"), "value", "measured_at",
-            F.to_date("measured_at").alias("measured_on"))
-        known.write.mode("overwrite").partitionBy("measured_on").parquet(os.path.join(readings_dir, f"batch_id={batch_id}"))
+            "reading_id", "Patient_ID", F.col("vital").alias("measure"), "value", "measured_at")
+        known.write.mode("overwrite").parquet(os.path.join(readings_dir, f"batch_id={batch_id}"))
 
     w = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def counted_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All readings with a value stored so far, each once."""
+    schema = "reading_id long, Patient_ID long, measure string, value double, measured_at timestamp_ntz, batch_id long"
+    readings = spark.read.schema(schema).parquet(os.path.join(out_dir, "readings"))
+    return readings.where("value is not null and not isnan(value)").dropDuplicates(["reading_id"])
+
+
 def hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Readings, mean, min and max per (patient, measure, hour) from all batches so far."""
-    schema = ("reading_id long, Patient_ID long, measure string, value double, measured_at timestamp_ntz, "
-              "batch_id long, measured_on date")
-    readings = spark.read.schema(schema).parquet(os.path.join(out_dir, "readings"))
-    once = readings.dropDuplicates(["measured_on", "reading_id"]).where("value is not null and not isnan(value)")
     hour = F.date_trunc("hour", F.col("measured_at")).cast("timestamp_ntz")
-    return once.groupBy("Patient_ID", "measure", hour.alias("hour_start")).agg(
+    return counted_readings(spark, out_dir).groupBy("Patient_ID", "measure", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"))
 
