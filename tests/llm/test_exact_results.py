@@ -142,6 +142,26 @@ def test_mix_meets_targets(spark, prose):
     assert sorted(mixed.collect()) == sorted(mixing.mix_sources(docs.repartition(3)).collect())
 
 
+def shared_out(sizes, weights=(5, 2, 1), most=3):
+    """Targets by weight, where a source at its cap leaves the rest to the others."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    target, open_to = {}, set(sizes)
+    while open_to:
+        level = (sum(sizes.values()) - sum(target.values())) / sum(weight[s] for s in open_to)
+        full = {s for s in open_to if weight[s] * level > most * sizes[s]}
+        target |= {s: most * sizes[s] if full else weight[s] * level for s in full or open_to}
+        open_to -= full or open_to
+    return target
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 50, "b": 20, "c": 10}, {"a": 30, "b": 30, "c": 30, "d": 30}, {"a": 1, "b": 1, "c": 90, None: 5},
+    {"a": 4, "b": 400, "c": 0, "d": 4, "e": 60, None: 60}, {"a": 7}])
+def test_source_targets(spark, sizes):
+    rows = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size long")
+    assert {r.source: r.target for r in mixing.source_targets(rows).collect()} == pytest.approx(shared_out(sizes))
+
+
 def test_ledger_counts_a_batch_once(spark, tmp_path):
     schema = "source string, lang string, tokenizer string, change string, tokens long, prior_tokens long"
     first = spark.createDataFrame([("a", "en", "v1", "insert", 10, None), ("a", "en", "v1", "insert", 5, None),

@@ -44,12 +44,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most:
         f"case place % {len(weights)} {turn} end as weight")
     # with sources ordered by cap per weight, the first whose level lies under its cap sets the level for all
     levels = totals.selectExpr(
-        "*", "cap / weight as full_at", """(sum(source_size) over ()
+        "*", "cap / weight as full_at", "row_number() over (order by cap / weight, source) as turn", """(sum(source_size) over ()
             - coalesce(sum(cap) over (order by cap / weight, source rows between unbounded preceding and 1 preceding), 0))
             / sum(weight) over (order by cap / weight, source rows between current row and unbounded following) as level""")
     return levels.selectExpr(
         "source", "source_size", """least(cast(cap as double), weight * coalesce(
-            (min(if(level <= full_at, struct(full_at, level), null)) over ()).level, 0d)) as target""")
+            (min(if(level <= full_at, struct(turn, level), null)) over ()).level, 0d)) as target""")
 
 
 def tilts(counts: DataFrame, targets: DataFrame, most: int = MOST_COPIES, tolerance: float = 1e-6) -> DataFrame:
