@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from wardwatch.llm.textbytes import table_path
 
 BUCKETS = 1 << 14
+TRUSTED_ROWS = 100_000
+"""Trusted documents that set the target at most; their ids take about 2 MB."""
+
 LEAST_SCORE = -0.35
 """Documents below this mean log-likelihood ratio read unlike the trusted ones."""
 
@@ -98,14 +101,16 @@ def rule_counts(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> list[float]:
     """Log-likelihood ratio of every bucket, trusted documents against the whole corpus.
 
-    ``trusted`` holds the doc_ids that set the target.  Both counts are
-    smoothed with one count per bucket; the result has ``BUCKETS`` numbers.
+    ``trusted`` holds the doc_ids that set the target; at most ``trusted_rows``
+    of them are used, chosen by a hash, while every document counts towards the
+    corpus.  Both counts are smoothed with one count per bucket; the result has
+    ``BUCKETS`` numbers.
     """
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)), "doc_id", "left")
+    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
     counts = _hashed(marked, "is_trusted").select("is_trusted", F.explode(_buckets()).alias("bucket")).groupBy("bucket").agg(
         F.count("*").alias("raw"), F.count("is_trusted").alias("target")).collect()
     raw, target = [1.0] * BUCKETS, [1.0] * BUCKETS
