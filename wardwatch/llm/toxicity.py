@@ -35,6 +35,9 @@ VIEWS = (0, 4, 6)
 TRAINING_ROWS = 4000
 """Texts the network is trained on at most, half of them toxic where there are as many."""
 
+LABELLED_ROWS = 100_000
+"""Labels that are learned from at most, chosen by a hash of doc_id; their ids take about 2 MB."""
+
 PRIOR_TEXTS = 10.0
 """Texts of average toxicity added to every word's counts."""
 
@@ -260,6 +263,7 @@ def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of them, told apart by a checksum of the id, is never learned from."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     held_out = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
-    labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out & F.col("toxic").isNotNull()).select(
+        "doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    model = fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
