@@ -1,6 +1,7 @@
 """Operators that learn or estimate: held-out accuracy, gradients and estimation error on made-up rows."""
 
 import random
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -93,3 +94,24 @@ def test_fingerprints_estimate_jaccard(table, odd_texts):
     assert abs(np.mean(errors)) < 0.06 and max(map(abs, errors)) < 0.3
     assert rows[0].fingerprint == rows[8].fingerprint != rows[9].fingerprint
     assert rows[1].fingerprint == rows[2].fingerprint
+
+
+@pytest.mark.parametrize("range_rows", [1000, 1])
+def test_fingerprints_across_ranges_and_of_repeated_rows(table, odd_texts, monkeypatch, range_rows):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", range_rows)
+    docs = table(odd_texts).union(table({4: "one", 8: "another text"}))
+    rows = fingerprints.edited_fingerprints(docs, 16).collect()
+    order = sorted([*odd_texts.items(), (4, "one"), (8, "another text")], key=lambda r: (-r[0], r[1] or ""))
+    want = []
+    for (i, text), (_, after) in zip(order, order[1:] + order[:1]):
+        text, after = text or "", after or ""
+        third = len(text) // 3
+        edited = text[:len(text) - third] + after[:third]
+        want.append((i, len(text), hashlib.sha256(edited.encode()).hexdigest()))
+    assert sorted((r.doc_id, r.n_chars, r.edited_sha256) for r in rows) == sorted(want)
+    of = {(i, sha): t or "" for (i, _, sha), (_, t) in zip(want, order)}
+    own = {of[r.doc_id, r.edited_sha256]: r.fingerprint for r in rows}
+    for (i, _, sha), (_, after) in zip(want, order[1:] + order[:1]):
+        mine, other = ([own[t][k:k + 8] for k in range(0, 128, 8)] for t in (of[i, sha], after or ""))
+        near = [r.near_next for r in rows if (r.doc_id, r.edited_sha256) == (i, sha)]
+        assert np.mean([a == b for a, b in zip(mine, other)]) == near[0]

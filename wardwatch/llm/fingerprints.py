@@ -8,7 +8,8 @@ by the sum of the larger.  The draw needs gamma variates per word and sample;
 they are looked up by hash in a fixed table made from a seed.
 
 Defined results: a text without words (null, empty) has a fingerprint of
-zeros, which is like itself only.
+zeros, which is like itself only.  Repeated rows, and different texts under one
+id, are documents of their own that follow each other.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.textbytes import table_path
-from wardwatch.session import cut_lineage
 
 SAMPLES = 64
 SLOTS = 2048
@@ -25,8 +25,8 @@ SLOTS = 2048
 
 WORD_MASK = (1 << 31) - 1
 
-ID_RANGES = 256
-"""Ranges of doc_id within which neighbours are looked up."""
+RANGE_ROWS = 1000
+"""Documents in one range of doc_id, within which neighbours are looked up (more beyond 10 million documents)."""
 
 
 def _variates(spark: SparkSession, samples: int) -> DataFrame:
@@ -78,15 +78,42 @@ def _as_text(samples: str, count: int) -> Column:
                       F.lit("0" * 8 * count))
 
 
-def following_ids(ids: DataFrame) -> DataFrame:
-    """Return ``doc_id, next_id``: the next smaller id, and the largest after the smallest."""
-    cuts = ids.agg(F.percentile_approx("doc_id", [i / ID_RANGES for i in range(1, ID_RANGES)], 10000)).first()[0] or []
-    bounds = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts))])
-    ranged = ids.select("doc_id", F.size(F.filter(bounds, lambda b: b < F.col("doc_id"))).alias("part"))
-    tops = ranged.groupBy("part").agg(F.max("doc_id").alias("top")).selectExpr(
-        "part", "coalesce(lead(top) over (order by part desc), max(top) over ()) as below")  # one row per range
-    inner = ranged.selectExpr("*", "lead(doc_id) over (partition by part order by doc_id desc) as next_id")
-    return inner.join(tops, "part").selectExpr("doc_id", "coalesce(next_id, below) as next_id")
+def _range_of(ids: DataFrame) -> Column:
+    """The range that a doc_id falls into; the cut points are looked up in two steps."""
+    side = max(1, min(100, round((ids.count() / RANGE_ROWS) ** 0.5)))
+    shares = [i / side**2 for i in range(1, side**2)]
+    cuts = ids.agg(F.percentile_approx("doc_id", shares, 20_000)).first()[0] if shares else None
+    cuts = cuts or [0] * len(shares)
+
+    def number(values: list[int]) -> Column:
+        return F.array(*[F.lit(v).cast("long") for v in values]).cast("array<long>")
+
+    def below(bounds: Column) -> Column:
+        return F.size(F.filter(bounds, lambda b: b < F.col("doc_id")))
+
+    coarse = below(number(cuts[side - 1::side]))
+    fine = F.array(*[number(cuts[i * side:(i + 1) * side - 1]) for i in range(side)])
+    return coarse * side + below(F.get(fine, coarse))
+
+
+def following_texts(texts: DataFrame) -> DataFrame:
+    """Every document with the next one's text, by descending doc_id; the last is followed by the first.
+
+    Returns ``part, at, guest, doc_id, text, following``.  ``part`` is a range
+    of ids and ``at`` the place in it, so the texts move once, to their range.
+    The first document of a range also stands, as a guest, at the end of the
+    range before it.
+    """
+    ranged = texts.withColumn("part", _range_of(texts.select("doc_id")))
+    # one row per range
+    firsts = ranged.groupBy("part").agg(F.max("doc_id").alias("first_id")).selectExpr(
+        "first_id", "coalesce(lead(part) over (order by part), min(part) over ()) as also_in")
+    places = """if(also_in is null, array(struct(part, false as guest)),
+        array(struct(part, false as guest), struct(also_in as part, true as guest)))"""
+    dealt = ranged.join(F.broadcast(firsts), F.col("doc_id") == F.col("first_id"), "left").select(
+        "doc_id", "text", F.explode(F.expr(places)).alias("p")).select("doc_id", "text", "p.*")
+    order = "over (partition by part order by guest, doc_id desc, text)"
+    return dealt.selectExpr("part", f"row_number() {order} as at", "guest", "doc_id", "text", f"lead(text) {order} as following")
 
 
 def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
@@ -96,23 +123,24 @@ def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     near_edited, near_next``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sizes = cut_lineage(texts.select("doc_id", F.length("text").cast("long").alias("n_chars")))
-    order = cut_lineage(sizes.join(following_ids(sizes), "doc_id"))
-    heads = texts.alias("t").join(order.alias("o"), F.expr("t.doc_id = o.next_id")).selectExpr(
-        "o.doc_id", "o.n_chars", "substring(text, 1, cast(n_chars div 3 as int)) as head")
-    both = texts.join(heads, "doc_id").selectExpr(
-        "doc_id", "n_chars", "text", "concat(substring(text, 1, cast(n_chars - n_chars div 3 as int)), head) as edited")
-    versions = both.selectExpr("doc_id", "stack(2, false, text, true, edited) as (is_edited, text)")
-    prints = cut_lineage(fingerprint_texts(versions, ["doc_id", "is_edited"], samples))
-    own = prints.where("not is_edited").select("doc_id", "samples")
-    edited = prints.where("is_edited").select("doc_id", F.col("samples").alias("edited"))
-    after = own.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("after"))
-    facts = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    return (facts.join(order.select("doc_id", "next_id"), "doc_id").join(own, "doc_id", "left")
-            .join(edited, "doc_id", "left").join(after, "next_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", _as_text("samples", samples).alias("fingerprint"),
-        _as_text("edited", samples).alias("edited_fingerprint"), likeness("samples", "edited", samples).alias("near_edited"),
-        likeness("samples", "after", samples).alias("near_next")))
+    placed = following_texts(texts).selectExpr(
+        "part", "at", "guest", "doc_id", "text", "length(text) as n_chars", """concat(
+            substring(text, 1, length(text) - length(text) div 3),
+            substring(coalesce(following, ''), 1, length(text) div 3)) as edited""")
+    # both branches read the same columns of the same shuffled texts, which are therefore shuffled once
+    versions = placed.where("doc_id is not null or guest").selectExpr(
+        "part", "at", "stack(2, false, text, true, edited) as (is_edited, text)")
+    prints = fingerprint_texts(versions, ["part", "at", "is_edited"], samples).groupBy("part", "at").agg(
+        F.max(F.when(~F.col("is_edited"), F.col("samples"))).alias("own"),
+        F.max(F.when(F.col("is_edited"), F.col("samples"))).alias("edited"))
+    facts = placed.select("part", "at", "guest", "doc_id", F.col("n_chars").cast("long"),
+                          F.sha2("edited", 256).alias("edited_sha256"))
+    both = facts.join(prints, ["part", "at"], "left").selectExpr(
+        "*", "lead(own) over (partition by part order by at) as after")
+    return both.where("not guest").select(
+        "doc_id", "n_chars", "edited_sha256", _as_text("own", samples).alias("fingerprint"),
+        _as_text("edited", samples).alias("edited_fingerprint"), likeness("own", "edited", samples).alias("near_edited"),
+        likeness("own", "after", samples).alias("near_next"))
 
 
 def fingerprinted_corpus(spark: SparkSession, folder: str) -> DataFrame:
