@@ -162,6 +162,17 @@ def test_source_targets(spark, sizes):
     assert {r.source: r.target for r in mixing.source_targets(rows).collect()} == pytest.approx(shared_out(sizes))
 
 
+def test_repeated_rows_share_their_copies(table, prose):
+    texts = {i: " ".join(prose(i, 20 + i)) for i in range(12)}
+    docs = table(texts, source={i: "ab"[i % 2] for i in texts})
+    twice = docs.union(docs).withColumn("spans", docs["doc_id"] * 2)
+    want = Counter()
+    for r in mixing.mix_sources(twice).collect():
+        want[r.doc_id] += r.copies
+    mixed = mixing.repeat_documents(suffixes.remove_repeats(twice))
+    assert mixed.columns == twice.columns and Counter(r.doc_id for r in mixed.collect()) == +want
+
+
 def test_ledger_counts_a_batch_once(spark, tmp_path):
     schema = "source string, lang string, tokenizer string, change string, tokens long, prior_tokens long"
     first = spark.createDataFrame([("a", "en", "v1", "insert", 10, None), ("a", "en", "v1", "insert", 5, None),

@@ -1,7 +1,7 @@
 """Operators that learn or estimate: held-out accuracy, gradients and estimation error on made-up rows."""
 
-import random
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np

@@ -154,13 +154,12 @@ def grade_documents(docs: DataFrame, model: GradeModel | None, least_grade: int
 
 def keep_graded(docs: DataFrame, model: GradeModel | None, least_grade: int = 1, least_chance: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that reach the grade, with all their columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch):
-                _, tails = grade_texts(model, part["text"])
-                yield part.filter(pa.array(tails[:, min(least_grade, tails.shape[1]) - 1] >= least_chance))
+    @F.arrow_udf("boolean")
+    def reached(texts: pa.Array) -> pa.Array:
+        parts = [grade_texts(model, part["text"])[1] for part in blocks(pa.record_batch([texts], ["text"]))]
+        return pa.array([bool(x) for t in parts for x in t[:, min(least_grade, t.shape[1]) - 1] >= least_chance], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(reached(F.col("text").cast("string")))
 
 
 def label_grades(labels: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ class IdFilter:
         """Rows of ``docs`` that may be among the ids, or with ``among=False`` those that are certainly not."""
         words = self.words
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at = _slot(batch["doc_id"])
-                yield batch.filter(pa.array((words.value[at >> 6] >> (at & 63) & 1 == 1) == among))
+        @F.arrow_udf("boolean")
+        def kept(ids: pa.Array) -> pa.Array:
+            at = _slot(ids)
+            return pa.array((words.value[at >> 6] >> (at & 63) & 1 == 1) == among)
 
-        return docs.mapInArrow(run, docs.schema)
+        return docs.where(kept(F.col("doc_id").cast("long")))

@@ -15,7 +15,7 @@ has size 0 and is never taken; sources without words get target 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.llm.textbytes import table_path
@@ -112,11 +112,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
 
 
 def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = MOST_COPIES) -> DataFrame:
-    """The mix itself: rows of ``docs`` as often as they are taken, with all their columns."""
-    copies = mix_sources(docs, weights, most).where("copies > 0").selectExpr("doc_id as mixed_doc", "copies as mixed_copies")
-    joined = docs.join(copies, docs["doc_id"] == copies["mixed_doc"])
-    return joined.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(
-        *[docs[c] for c in docs.columns])
+    """The mix itself: rows of ``docs`` as often as they are taken, with all their columns.
+
+    Rows that share a doc_id share the copies that were found for them.
+    """
+    found = mix_sources(docs, weights, most).groupBy("doc_id").agg(
+        F.sum("copies").alias("mixed_copies"), F.count("*").alias("mixed_rows")).where("mixed_copies > 0")
+    found = found.withColumnRenamed("doc_id", "mixed_doc")
+    rows = docs.withColumn("mixed_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    joined = rows.join(found, rows["doc_id"] == found["mixed_doc"]).withColumn("mixed_copies", F.expr(
+        "mixed_copies * mixed_row div mixed_rows - mixed_copies * (mixed_row - 1) div mixed_rows")).where("mixed_copies > 0")
+    return joined.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies").cast("int")))).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:

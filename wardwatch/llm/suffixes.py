@@ -271,10 +271,13 @@ def repeated_spans(docs: DataFrame, length: int = 100, runs_per_task: int = RUNS
     return whole.union(found.where("window is null").drop("window")).union(split.select(*PLACE, "stop"))
 
 
+SPANS = "spans_to_remove"
+
+
 def _without_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Kept bytes and their row offsets, removed bytes and removed runs per row."""
     data, off = byte_view(part["text"])
-    spans = part["spans"]
+    spans = part[SPANS]
     row = np.repeat(np.arange(len(part)), np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
     spans = spans.flatten()
     depth = np.zeros(len(data) + 1, np.int64)
@@ -292,12 +295,12 @@ def _without_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Give every document its spans; texts that lose nothing stay where they are."""
     named = stored(spans.groupBy(F.col("doc_id").alias("span_doc"), F.col("version").alias("span_version")).agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans")))
+        F.collect_list(F.struct("start", "stop")).alias(SPANS)))
     some = IdFilter(named.select(F.col("span_doc").alias("doc_id")))
     cut = some.keep(docs)
     same = (cut["doc_id"] == named["span_doc"]) & (F.hash(cut["text"].cast("string")) == named["span_version"])
-    cut = cut.join(named, same, "left").select(*[cut[c] for c in docs.columns], named["spans"])
-    return cut.union(some.keep(docs, among=False).select("*", F.lit(None).cast(named.schema["spans"].dataType)))
+    cut = cut.join(named, same, "left").select(*[cut[c] for c in docs.columns], named[SPANS])
+    return cut.union(some.keep(docs, among=False).select("*", F.lit(None).cast(named.schema[SPANS].dataType)))
 
 
 def removal_report(docs: DataFrame, length: int = 100) -> DataFrame:
