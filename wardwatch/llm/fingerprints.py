@@ -78,8 +78,8 @@ def _as_text(samples: str, count: int) -> Column:
                       F.lit("0" * 8 * count))
 
 
-def _range_of(ids: DataFrame) -> Column:
-    """The range that a doc_id falls into; the cut points are looked up in two steps."""
+def _ranges(ids: DataFrame) -> tuple[int, Column]:
+    """The number of ranges, and the one a doc_id falls into; the cut points are looked up in two steps."""
     side = max(1, min(100, round((ids.count() / RANGE_ROWS) ** 0.5)))
     shares = [i / side**2 for i in range(1, side**2)]
     cuts = ids.agg(F.percentile_approx("doc_id", shares, 20_000)).first()[0] if shares else None
@@ -93,7 +93,7 @@ def _range_of(ids: DataFrame) -> Column:
 
     coarse = below(number(cuts[side - 1::side]))
     fine = F.array(*[number(cuts[i * side:(i + 1) * side - 1]) for i in range(side)])
-    return coarse * side + below(F.get(fine, coarse))
+    return side**2, coarse * side + below(F.get(fine, coarse))
 
 
 def following_texts(texts: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def following_texts(texts: DataFrame) -> DataFrame:
     The first document of a range also stands, as a guest, at the end of the
     range before it.
     """
-    ranged = texts.withColumn("part", _range_of(texts.select("doc_id")))
+    ranges, part = _ranges(texts.select("doc_id"))
+    ranged = texts.withColumn("part", part)
     # one row per range
     firsts = ranged.groupBy("part").agg(F.max("doc_id").alias("first_id")).selectExpr(
         "first_id", "coalesce(lead(part) over (order by part), min(part) over ()) as also_in")
@@ -112,6 +113,7 @@ def following_texts(texts: DataFrame) -> DataFrame:
         array(struct(part, false as guest), struct(also_in as part, true as guest)))"""
     dealt = ranged.join(F.broadcast(firsts), F.col("doc_id") == F.col("first_id"), "left").select(
         "doc_id", "text", F.explode(F.expr(places)).alias("p")).select("doc_id", "text", "p.*")
+    dealt = dealt.repartition(ranges, "part")  # few ranges a task, so that their words fit in memory
     order = "over (partition by part order by guest, doc_id desc, text)"
     return dealt.selectExpr("part", f"row_number() {order} as at", "guest", "doc_id", "text", f"lead(text) {order} as following")
 
