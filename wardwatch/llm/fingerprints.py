@@ -113,7 +113,9 @@ def following_texts(texts: DataFrame) -> DataFrame:
         array(struct(part, false as guest), struct(also_in as part, true as guest)))"""
     dealt = ranged.join(F.broadcast(firsts), F.col("doc_id") == F.col("first_id"), "left").select(
         "doc_id", "text", F.explode(F.expr(places)).alias("p")).select("doc_id", "text", "p.*")
-    dealt = dealt.repartition(ranges, "part")  # few ranges a task, so that their words fit in memory
+    # few ranges a task, so that their words fit in memory; the filter, which a join would add on one side
+    # only, keeps the shuffled texts the same for every use, so that Spark shuffles them once
+    dealt = dealt.where("part is not null").repartition(ranges, "part")
     order = "over (partition by part order by guest, doc_id desc, text)"
     return dealt.selectExpr("part", f"row_number() {order} as at", "guest", "doc_id", "text", f"lead(text) {order} as following")
 
