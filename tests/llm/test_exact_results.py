@@ -84,6 +84,22 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def components_of(rows):
+    """Size and class of every (id, text), by comparing all pairs."""
+    sets = [shingles(t) for _, t in rows]
+    root = [i for i, _ in rows]
+    for a in range(len(rows)):
+        for b in range(a):
+            if sets[a] and root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    return sorted((i, len(s), r) for (i, _), s, r in zip(rows, sets, root))
+
+
+def found_components(docs):
+    return sorted(map(tuple, similar.shingle_components(docs).collect()))
+
+
 def test_shingle_components(table, odd_texts, prose):
     texts = dict(odd_texts)
     core = prose(9, 60)
@@ -92,15 +108,34 @@ def test_shingle_components(table, odd_texts, prose):
         words[i % 60], words[(7 * i) % 60] = f"edit{i}", f"more{i}"
         texts[100 + i] = " ".join(words)
     texts[99] = " ".join(core)
-    sets = {i: shingles(t) for i, t in texts.items()}
-    root = {i: i for i in texts}
-    for a in sorted(texts):
-        for b in sorted(texts):
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                low, high = sorted((root[a], root[b]))
-                root = {k: low if v == high else v for k, v in root.items()}
-    found = by_id(similar.shingle_components(table(texts)), "n_shingles", "component_id")
-    assert found == {i: (len(sets[i]), root[i]) for i in texts}
+    assert found_components(table(texts)) == components_of(list(texts.items()))
+
+
+def test_relatives_link_only_when_alike_enough(table, prose):
+    core, texts = prose(31, 200), {}
+    for i in range(120):  # related texts, from clearly alike to clearly not, some of them near copies of each other
+        words, group = list(core), i % 30
+        for k in range(2 + group % 9):
+            words[(37 * k + 11 * group) % 200] = f"own{group}x{k}"
+        if i >= 30:
+            words[(i * 13) % 200] = f"late{i}"
+        texts[i] = " ".join(words)
+    want = components_of(list(texts.items()))
+    assert 5 < len({root for _, _, root in want}) < 60
+    assert found_components(table(texts)) == want
+
+
+def test_repeated_rows_and_ids_link_by_their_own_text(table, prose):
+    one, two = prose(41, 90), prose(42, 90)
+    rows = [(1, " ".join(one)), (1, " ".join(one)), (3, " ".join(one[:85])), (4, " ".join(two)), (5, " ".join(two[3:])),
+            (5, " ".join(two[3:])), (6, " ".join(prose(43, 90)))]
+    docs = table(dict(rows[:1]))
+    for row in rows[1:]:
+        docs = docs.union(table(dict([row])))
+    assert found_components(docs) == components_of(rows)
+    mixed = table({7: " ".join(one)}).union(table({7: " ".join(prose(44, 90))})).union(table({8: " ".join(one[2:])}))
+    sizes = {n: root for _, n, root in found_components(mixed)}
+    assert sizes == {86: 7, 84: 7}
 
 
 def test_rule_counts(table, odd_texts):

@@ -13,7 +13,8 @@ different components are tried.
 
 Defined results: words are runs of bytes other than space and tab to carriage
 return, with A-Z lower-cased; a text of one to four words is a single shingle;
-a null or empty text has none and links with nothing.
+a null or empty text has none and links with nothing.  Every row gets a row,
+also when it is repeated or when other texts have its id.
 """
 
 from __future__ import annotations
@@ -96,13 +97,13 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, hashes, sizes = shingle_sets(part["text"])
             seen += np.bincount((hashes & np.uint64(len(seen) - 1)).astype(np.int64), minlength=len(seen))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part["doc_id"], "n_shingles": pa.array(sizes, pa.int32()),
+                "doc_id": part["doc_id"], "content": part["content"], "n_shingles": pa.array(sizes, pa.int32()),
                 "node": pa.array(_node_ids(rows, hashes, sizes)), "seen": pa.nulls(len(part), pa.int64()),
                 "odd": pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * (PARITY_BITS // 64),
                                                 _parities(rows, hashes, len(part)))})
     full = np.flatnonzero(seen)
     yield pa.RecordBatch.from_pydict({
-        "doc_id": pa.nulls(len(full), pa.int64()), "n_shingles": pa.array(full, pa.int32()),
+        "doc_id": pa.nulls(len(full), pa.int64()), "content": pa.nulls(len(full), pa.int64()), "n_shingles": pa.array(full, pa.int32()),
         "node": pa.nulls(len(full), pa.int64()), "seen": pa.array(seen[full]),
         "odd": pa.nulls(len(full), pa.list_(pa.int64()))})
 
@@ -156,11 +157,18 @@ def _verified(percent: int):
     return run
 
 
-def _could_match(percent: int) -> str:
-    """Length and position filters for rows ``x`` and ``y`` that share a shingle."""
+def _could_match(percent: int, first: bool) -> str:
+    """Length and position filters for rows ``x`` and ``y`` that share a shingle.
+
+    With ``first`` the shingle is taken for the rarest that both sets have, so
+    that nothing before it counts.  Every pair that is alike enough passes at
+    that shingle; members of a family that are merely related do not, because
+    the shingles of their own fill the places up to there.
+    """
+    before = 0 if first else "least(x.place, y.place)"
     return f"""100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)
-        and {100 + percent} * (1 + least(x.place, y.place)
-            + least(x.n_shingles - x.place, y.n_shingles - y.place) - 1) >= {percent} * (x.n_shingles + y.n_shingles)"""
+        and {100 + percent} * ({before} + least(x.n_shingles - x.place, y.n_shingles - y.place))
+            >= {percent} * (x.n_shingles + y.n_shingles)"""
 
 
 def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -169,12 +177,13 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     Two documents link when their Jaccard similarity is ``percent`` / 100 or
     more; ``component_id`` is the smallest doc_id reachable by links.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    facts = stored(texts.mapInArrow(_digests, "doc_id long, n_shingles int, node long, seen long, odd array<long>"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("content", F.xxhash64("text"))
+    facts = stored(texts.mapInArrow(
+        _digests, "doc_id long, content long, n_shingles int, node long, seen long, odd array<long>"))
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     table = facts.where("seen is not null").groupBy("n_shingles").agg(F.sum("seen").alias("seen")).toArrow()
     counts[table["n_shingles"].to_numpy()] = table["seen"].to_numpy()
-    documents = facts.where("seen is null").select("doc_id", "n_shingles", "node", "odd")
+    documents = facts.where("seen is null").select("doc_id", "content", "n_shingles", "node", "odd")
     digests = documents.drop("odd")
 
     # prefix shingles that more than one node has
@@ -187,7 +196,6 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     central = shared.groupBy("node").agg((-F.count("*") / F.first("n_shingles")).alias("apart"))
     ranked = shared.join(central, "node").selectExpr("shingle", "struct(apart, node, n_shingles, place) as x")
     hubs = ranked.groupBy("shingle").agg(F.min("x").alias("y"))
-    near = _could_match(percent)
     summary = documents.groupBy("node").agg(F.min("n_shingles").alias("n"), F.min("odd").alias("odd"))
 
     def close(pairs: DataFrame) -> DataFrame:
@@ -196,12 +204,17 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         return (pairs.join(summary.alias("x"), F.expr("a = x.node")).join(summary.alias("y"), F.expr("b = y.node"))
                 .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (x.n + y.n)").select("a", "b"))
 
-    tried = stored(close(ranked.join(hubs, "shingle").where("x.node != y.node").where(near)
-                              .selectExpr("x.node as a", "y.node as b").distinct()))
+    tried = stored(close(ranked.join(hubs, "shingle").where("x.node != y.node")
+                         .where(_could_match(percent, first=False))
+                         .selectExpr("x.node as a", "y.node as b").distinct()))
 
-    first = digests.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # one text stands for each node; an id may have several texts, and a row may be repeated
+    first = digests.groupBy("node").agg(F.min(F.struct("doc_id", "content")).alias("of")).select("node", "of.*")
     involved = stored(first.join(shared.select("node").distinct(), "node", "left_semi"))
-    known = stored(IdFilter(involved).keep(texts).join(involved, "doc_id").select("node", "text"))
+    known = IdFilter(involved).keep(texts).alias("t").join(
+        involved.alias("i"), F.expr("t.doc_id <=> i.doc_id and t.content = i.content")).select("node", "text")
+    repeated = digests.groupBy("doc_id", "content").count().where("count > 1")
+    known = stored(known if repeated.isEmpty() else known.dropDuplicates(["node"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(known.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -221,7 +234,8 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     differing = " + ".join(f"bit_count(x.odd{i} ^ y.odd{i})" for i in range(4))
     unlike = f"{100 + percent} * ({differing}) > {100 - percent} * (x.n_shingles + y.n_shingles)"
     pairs = (placed.alias("x").join(placed.alias("y"), F.expr(
-        f"x.shingle = y.shingle and x.root < y.root and not {unlike}")).where(near).selectExpr("x.node as a", "y.node as b").distinct())
+        f"x.shingle = y.shingle and x.root < y.root and not {unlike}"))
+        .where(_could_match(percent, first=True)).selectExpr("x.node as a", "y.node as b").distinct())
     done = tried.union(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
     more = verify(close(pairs).join(done, ["a", "b"], "left_anti"))
     roots = components(links.union(more))
