@@ -227,7 +227,11 @@ def shingle_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     # pairs that share a prefix shingle but lie in different components so far
     placed = shared.join(roots, "node", "left").selectExpr(
         "shingle", "node", "n_shingles", "place", "coalesce(root, node) as root")
-    open_ = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    open_ = placed.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("nodes"),
+        F.bit_xor(F.xxhash64("node")).alias("who"), F.min(F.struct("node", "place")).alias("at")).where("low != high")
+    # of shingles with the same nodes only the rarest can be the first that two of them share
+    open_ = open_.groupBy("nodes", "who").agg(F.min(F.struct("at", "shingle")).getField("shingle").alias("shingle"))
     # a folded summary travels along, so that unlike texts with a common passage never become pairs
     folded = summary.selectExpr("node", *[f"odd[{i}] ^ odd[{i + 4}] ^ odd[{i + 8}] ^ odd[{i + 12}] as odd{i}" for i in range(4)])
     placed = stored(placed.join(open_.select("shingle"), "shingle", "left_semi").join(folded, "node"))
