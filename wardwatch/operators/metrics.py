@@ -113,9 +113,13 @@ def roc_curve(scored: DataFrame, groups: list[str] = GROUPS) -> DataFrame:
 
 
 def curve_metrics(scored: DataFrame, groups: list[str] = GROUPS,
-                  targets: tuple[float, ...] = (0.95, 0.90)) -> DataFrame:
+                  targets: tuple[float, ...] = (0.95, 0.90), threshold: float | None = None) -> DataFrame:
     """AUROC (ties count half; 0.5 when a class is absent), average precision
-    (step sum; 0 without positives) and best sensitivity at each specificity."""
+    (step sum; 0 without positives) and best sensitivity at each specificity.
+
+    With a ``threshold`` the confusion counts at it (tn, fp, fn, tp) come from
+    the same pass over the scores.
+    """
     c = score_curve(scored, groups)
     P, N = F.first("P"), F.first("N")
     area = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0))
@@ -124,8 +128,13 @@ def curve_metrics(scored: DataFrame, groups: list[str] = GROUPS,
     for t in targets:
         ok = (F.lit(1.0) - F.try_divide(F.col("fp"), F.col("N"))) >= F.lit(t)
         aggs.append(F.max(F.when(ok, F.try_divide(F.col("tp"), F.col("P")))).alias(f"_s{int(round(t * 100))}"))
-    m = c.groupBy(*groups).agg(*aggs)
-    out = [*groups,
+    counts = []
+    if threshold is not None:
+        pred = F.col("score") >= F.lit(threshold)
+        counts = [F.sum(F.when(side, F.col(of)).otherwise(0)).alias(name) for name, of, side in (
+            ("tn", "neg", ~pred), ("fp", "neg", pred), ("fn", "pos", ~pred), ("tp", "pos", pred))]
+    m = c.groupBy(*groups).agg(*aggs, *counts)
+    out = [*groups, *(["tn", "fp", "fn", "tp"] if counts else []),
            F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_area") / (F.col("P") * F.col("N")))
            .otherwise(F.lit(0.5)).alias("auroc"),
            F.when(F.col("P") > 0, F.col("_ap") / F.col("P")).otherwise(F.lit(0.0)).alias("average_precision")]
@@ -170,34 +179,26 @@ def auroc_binned(scored: DataFrame, groups: list[str] = GROUPS, bins: int = 4096
 
 
 def threshold_metrics(scored: DataFrame, groups: list[str] = GROUPS, threshold: float = 0.5) -> DataFrame:
-    cm = confusion(scored, groups, threshold)
+    m = curve_metrics(scored, groups, threshold=threshold)
     r = rates(*[F.col(x) for x in ("tn", "fp", "fn", "tp")])
-    out = cm.select(*groups, *[v.alias(k) for k, v in r.items()])
-    cur = curve_metrics(scored, groups).select(*groups, "auroc", "average_precision")
-    return out.join(cur, on=groups, how="left")
+    return m.select(*groups, *[v.alias(k) for k, v in r.items()], "auroc", "average_precision")
 
 
 def clinical_metrics(scored: DataFrame, groups: list[str] = GROUPS, threshold: float = 0.5) -> DataFrame:
-    cm = confusion(scored, groups, threshold)
+    m = curve_metrics(scored, groups, threshold=threshold)
     r = clinical_rates(*[F.col(x) for x in ("tn", "fp", "fn", "tp")])
-    out = cm.select(*groups, *[v.alias(k) for k, v in r.items()])
-    return out.join(curve_metrics(scored, groups), on=groups, how="left").select(
-        *groups, "sensitivity", "ppv", "specificity", "npv", "f1", "auroc", "average_precision",
-        "sens_at_spec_95", "sens_at_spec_90")
+    return m.select(*groups, *[r[k].alias(k) for k in ("sensitivity", "ppv", "specificity", "npv", "f1")],
+                    "auroc", "average_precision", "sens_at_spec_95", "sens_at_spec_90")
 
 
 def evaluation_report(scored: DataFrame, groups: list[str] = GROUPS, threshold: float = 0.5) -> DataFrame:
     """One wide row per group with the threshold, clinical and ranking metrics."""
-    cm = confusion(scored, groups, threshold)
+    m = curve_metrics(scored, groups, threshold=threshold)
     c = [F.col(x) for x in ("tn", "fp", "fn", "tp")]
-    r = rates(*c)
-    cl = clinical_rates(*c)
-    cl["clinical_f1"] = cl.pop("f1")
-    out = cm.select(*groups, "tn", "fp", "fn", "tp", *[v.alias(k) for k, v in r.items()],
-                    *[v.alias(k) for k, v in cl.items()])
-    return out.join(curve_metrics(scored, groups), on=groups, how="left").select(
-        *groups, "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auroc",
-        "average_precision", "sensitivity", "ppv", "specificity", "npv", "clinical_f1",
+    r, clinical = rates(*c), clinical_rates(*c)
+    return m.select(
+        *groups, *c, *[r[k].alias(k) for k in ("accuracy", "precision", "recall", "f1")], "auroc", "average_precision",
+        *[clinical[k].alias(k) for k in ("sensitivity", "ppv", "specificity", "npv")], clinical["f1"].alias("clinical_f1"),
         "sens_at_spec_95", "sens_at_spec_90")
 
 
