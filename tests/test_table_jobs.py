@@ -86,6 +86,20 @@ def test_patient_split_reads_the_named_clean_store(spark, sf001, tmp_path):
     assert a.agg(F.sum("rows")).first()[0] == few.count()
 
 
+def test_split_job_finds_what_data_preparation_wrote(spark, sf001, tmp_path):
+    store = str(tmp_path / "shared")
+    spark.conf.set("wardwatch.cleanStore", store)
+    try:
+        assert stores.latest_version(spark, store) is None
+        observations(spark, sf001).limit(5).write.parquet(stores.new_version(store))  # an older version
+        prepared = cleaning.data_pipeline(spark, sf001)
+        a = splitting.patient_split(spark, sf001)
+        assert stores.latest_version(spark, store) in prepared.inputFiles()[0]
+        assert a.agg(F.sum("rows")).first()[0] == prepared.count() > 5
+    finally:
+        spark.conf.unset("wardwatch.cleanStore")
+
+
 def test_leak_in_written_splits_fails(spark, tmp_path):
     rows = spark.createDataFrame([(1, "train"), (2, "test"), (1, "test")], "Patient_ID long, split string")
     stores.write_splits(rows.withColumn("HR", F.lit(80.0)), str(tmp_path / "splits"))

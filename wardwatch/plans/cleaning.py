@@ -314,13 +314,17 @@ def featured_rows(df: DataFrame) -> DataFrame:
 def data_pipeline(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Data preparation end to end: ingest the export into the raw store, read it
     back, validate, clean, derive features, then replace the clean store and
-    its CSV copy.  Returns the clean store's content."""
+    its CSV copy.  Returns the clean store's content.
+
+    With the setting ``wardwatch.cleanStore`` the clean rows become the newest
+    version in that folder, where the split job finds them."""
     from wardwatch.plans import quality
     from wardwatch.sources import stores
     from wardwatch.sources.tables import measure_catalog, table_path
 
     work = work_dir or stores.job_folder(spark, "data_pipeline")
-    raw_store, clean_store = f"{work}/raw", f"{work}/clean"
+    shared = spark.conf.get("wardwatch.cleanStore", None)
+    raw_store, clean_store = f"{work}/raw", stores.new_version(shared) if shared else f"{work}/clean"
     stores.append_raw(spark.read.parquet(table_path(folder, "icu_hours")), raw_store)
     raw = stores.read_store(spark, raw_store)
     valid = quality.validate_frame(raw, measure_catalog(spark, folder), limit=0.40)

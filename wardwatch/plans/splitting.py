@@ -140,10 +140,14 @@ def patient_split(spark: SparkSession, folder: str, work_dir: str | None = None,
                   clean_store: str | None = None) -> DataFrame:
     """The whole split job over the clean store that data preparation wrote.
 
-    ``clean_store`` names it (by default ``clean`` in the job's folder).  While
-    it is absent or empty, the raw rows are cleaned first.
+    ``clean_store`` names it (by default the newest version in the folder that
+    ``wardwatch.cleanStore`` sets, else ``clean`` in the job's folder).
+    While it is absent or empty, the raw rows are cleaned first.
     """
     work = work_dir or stores.job_folder(spark, "patient_split")
+    shared = spark.conf.get("wardwatch.cleanStore", None)
+    if shared and not clean_store:
+        clean_store = stores.latest_version(spark, shared)
     source, used = stores.fallback_scan(spark, [clean_store or os.path.join(work, "clean")], folder)
     if used == "icu_hours":
         source, used = cleaning.preprocess_frame(source).frame, "the cleaned raw table"

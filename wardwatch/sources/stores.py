@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,21 @@ def fallback_scan(spark: SparkSession, candidates: list, folder: str) -> tuple[D
     return raw, "icu_hours"
 
 
+def new_version(store: str) -> str:
+    """A folder for new content of a store that jobs share; earlier content stays."""
+    return f"{store}/version={time.time_ns()}"
+
+
+def latest_version(spark: SparkSession, store: str) -> str | None:
+    """The folder of the newest content that was written to a shared store, if there is any."""
+    try:
+        newest = spark.read.parquet(store).agg(F.max("version")).first()[0]
+    except AnalysisException as missing:
+        log.info("no content at %s: %s", store, str(missing).splitlines()[0])
+        return None
+    return newest and f"{store}/version={newest}"
+
+
 def run_records(spark: SparkSession) -> str:
     """The table of run records that all training runs share: ``wardwatch.runRecords``,
     else a folder under the shared checkpoint folder."""
