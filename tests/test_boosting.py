@@ -99,6 +99,26 @@ def test_both_layouts_grow_the_same_trees(train, monkeypatch):
             assert a.value == pytest.approx(b.value)
 
 
+def test_a_level_over_the_cluster_sums_only_the_smaller_children(train, monkeypatch, tmp_path):
+    summed = []
+    plan = boosting.to_measure
+
+    def noted(growth, known):
+        measured, others = plan(growth, known)
+        summed.append((sum(growth.sums[n][2] for n in measured), sum(growth.sums[n][2] for n in growth.open)))
+        return measured, others
+
+    monkeypatch.setattr(boosting, "to_measure", noted)
+    monkeypatch.setattr(boosting, "GATHERED_SUMS", 0)
+    monkeypatch.setattr(boosting, "SETTLED_TREES", 2)
+    presets = {"one": TreePreset(trees=5, depth=4)}
+    together = boosting.fit_boosted(train, ["a", "b", "c", "d"], presets, in_memory_rows=0)["one"]
+    apart = boosting.fit_boosted(train, ["a", "b", "c", "d"], presets)["one"]
+    assert any(0 < 2 * rows <= whole for rows, whole in summed)
+    for a, b in zip(apart.trees, together.trees, strict=True):
+        assert a.cover.sum() == b.cover.sum() and a.value == pytest.approx(b.value)
+
+
 def test_broken_search_goes_on_where_it_stopped(train, tmp_path, monkeypatch):
     presets = {f"t{i}": TreePreset(trees=2, depth=2, seed=i) for i in range(6)}
     first = models.fit_members(train, ["a", "b"], presets, finished_dir=str(tmp_path))
