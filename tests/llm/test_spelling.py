@@ -50,3 +50,12 @@ def test_groups(table, odd_texts, monkeypatch, symbols):
 
 def test_no_words(table):
     assert spelling.spelling_variants(table({1: None, 2: "", 3: "a b c"})).collect() == []
+
+
+def test_no_join_sends_a_whole_table_to_every_executor(table):
+    docs = table({1: "garden garden garden gardens gardens gardens"})
+    near = spelling.near_words(spelling.word_counts(docs))
+    for joined in (near, spelling.spelling_variants(docs)):
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

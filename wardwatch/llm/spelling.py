@@ -11,6 +11,10 @@ Neighbourhoods are compared as 64-bit hashes; a chance match is dropped by the
 verification, so the result is exact.  The number of symbols follows the size
 of the vocabulary, which keeps the words behind one reduced word few.
 
+All joined tables grow with the vocabulary.  Their files are so small for their
+number of rows that Spark would send whole tables to every executor, which runs
+out of memory; the joins therefore ask for sorting and merging.
+
 A word is a longest run of letters (A to Z and U+00C0 to U+00FF) with only A
 to Z lower-cased.  Null and empty texts have no words; repeated rows count
 each time.
@@ -156,8 +160,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     keyed = spelled.mapInArrow(_own_keys(symbols), "word string, n long, key long")
     around = spelled.select("reduced").distinct().mapInArrow(_neighbour_rows(symbols), "own long, near long")
     matches = around.join(keyed.select(F.col("key").alias("near"), F.col("word").alias("other"),
-                                       F.col("n").alias("other_n")), "near")
-    pairs = matches.join(keyed, F.col("own") == F.col("key"))
+                                       F.col("n").alias("other_n")).hint("merge"), "near")
+    pairs = matches.join(keyed.hint("merge"), F.col("own") == F.col("key"))
     one_edit = F.levenshtein("word", "other", 1) == 1
     return pairs.where((F.abs(F.length("word") - F.length("other")) <= 1) & one_edit).select(
         "word", "n", "other", "other_n")
@@ -172,7 +176,7 @@ def roots(forms: DataFrame) -> DataFrame:
     links = stored(forms.select("word", F.col("form").alias("root")))
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        followed = stored(links.join(further, "root", "left").select(
+        followed = stored(links.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         links = followed.drop("moved")
         if followed.where("moved").isEmpty():
@@ -195,6 +199,6 @@ def spelling_variants(docs: DataFrame, shortest: int = SHORTEST, least_uses: int
     near = near.select("word", "n_near", F.when(leads, F.col("best.other")).alias("form"),
                        F.when(leads, -F.col("best.less")).alias("form_n"))
     led = roots(near.where("form is not null"))
-    return vocabulary.join(near, "word", "left").join(led, "word", "left").select(
+    return vocabulary.join(near.hint("merge"), "word", "left").join(led.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         "form_n")
