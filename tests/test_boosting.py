@@ -75,6 +75,29 @@ def test_leaf_limit_keeps_the_splits_of_a_leaf_by_leaf_search():
         assert {tuple(np.flatnonzero(r)) for r, _ in parts} == {tuple(np.flatnonzero(got == v)) for v in np.unique(got)}
 
 
+def test_growth_in_one_task_reads_only_the_smaller_children(monkeypatch):
+    x, label, weight = sample(900, 5, 3)
+    x[:, 4] *= np.arange(900) % 9 == 0  # mostly 0
+    bins = bins_of(x)
+    coded = np.column_stack([np.searchsorted(e, c) for e, c in zip(bins.edges, x.T)]).astype(np.uint8)
+    read, per_level = [], boosting.histograms
+
+    def noted(cells, slot, *rest):
+        read.append((slot >= 0).sum())
+        return per_level(cells, slot, *rest)
+
+    monkeypatch.setattr(boosting, "histograms", noted)
+    preset = TreePreset(trees=4, depth=3, subsample=1.0)
+    at_once = list(boosting.grow_here(preset, bins, 0.0, coded, label, weight, np.arange(900)))
+    read.clear()
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)  # as in large tables
+    by_node = list(boosting.grow_here(preset, bins, 0.0, coded, label, weight, np.arange(900)))
+    assert max(read) == 900 and sum(r > 450 for r in read) == 4  # all rows are read for the roots only
+    for a, b in zip(at_once, by_node, strict=True):
+        assert a.feature.tolist() == b.feature.tolist() and a.threshold.tolist() == b.threshold.tolist()
+        assert a.value == pytest.approx(b.value) and a.cover.tolist() == b.cover.tolist()
+
+
 def test_empty_growth_is_one_leaf():
     tree, place = Growth(TreePreset(), 0, bins_of(np.zeros((3, 2)))).finish()
     assert len(tree.value) == 1 and place.tolist() == [0]
