@@ -82,3 +82,12 @@ def test_empty_csv_column_keeps_its_type(spark, sf001, tmp_path):
     stores.write_csv(raw, str(tmp_path / "copy"))
     found, source = stores.fallback_scan(spark, [(str(tmp_path / "copy"), "csv")], sf001)
     assert source.endswith("copy") and dict(found.dtypes) == dict(raw.dtypes)
+
+
+def test_rows_meet_patient_lists_unsorted(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many patients
+    try:
+        plan = storage.septic_patient_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -113,10 +113,13 @@ SORTED_ROWS_SQL = OBSERVATIONS_SQL
 
 
 def septic_patient_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of the patients who were ever septic (a semi-join on the patient list)."""
+    """All rows of the patients who were ever septic (a semi-join on the patient list).
+
+    Only the list is held in memory, so a patient of any size passes through a task unsorted.
+    """
     df = observations(spark, folder)
     ids = split.entity_labels(df, ICU, "label").where(F.col("label") == 1).select(ICU.entity)
-    return df.join(ids, on=ICU.entity, how="left_semi")
+    return df.join(ids.hint("shuffle_hash"), on=ICU.entity, how="left_semi")
 
 
 SEPTIC_PATIENT_ROWS_SQL = OBSERVATIONS_SQL + (
