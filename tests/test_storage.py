@@ -84,10 +84,15 @@ def test_empty_csv_column_keeps_its_type(spark, sf001, tmp_path):
     assert source.endswith("copy") and dict(found.dtypes) == dict(raw.dtypes)
 
 
-def test_rows_meet_patient_lists_unsorted(spark, sf001):
+def test_rows_meet_patient_lists_unsorted(spark, sf001, tmp_path, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many patients
+    written = []
+    monkeypatch.setattr(stores, "write_splits", lambda rows, path: written.append(rows) or rows.limit(9).write.partitionBy(
+        "split").parquet(path))
     try:
-        plan = storage.septic_patient_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        storage.split_files(spark, sf001, str(tmp_path))
+        for df in (storage.septic_patient_rows(spark, sf001), *written):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

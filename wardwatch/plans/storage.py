@@ -95,7 +95,7 @@ def split_files(spark: SparkSession, folder: str, work_dir: str | None = None) -
     out_dir = os.path.join(work, "splits")
     df = observations(spark, folder)
     assignment = split.three_way_split(df)
-    stores.write_splits(df.join(assignment.select(ICU.entity, "split"), ICU.entity, "inner"), out_dir)
+    stores.write_splits(df.join(assignment.select(ICU.entity, "split").hint("shuffle_hash"), ICU.entity, "inner"), out_dir)
     parts = [stores.read_split(spark, out_dir, s) for s in split.SPLITS]
     return reduce(DataFrame.unionByName, parts)
 
