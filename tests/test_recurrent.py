@@ -39,3 +39,10 @@ def test_order_within_a_history_decides(spark):
     turned = recurrent.add_sequence_scores({"score": model}, data.withColumn("seq", F.reverse("seq")))
     assert turned.where((F.col("score") >= 0.5) == (F.col("label") == 1)).count() < 60
     assert scored.where("score = same").count() == 600
+
+
+def test_every_core_has_rows_of_a_training_step(spark):
+    rows = spark.range(4000, numPartitions=1).selectExpr(
+        "array(array(cast(id as double), 1D)) AS seq", "id % 2 AS label", "1D AS weight")
+    files = recurrent._sliced(rows, "seq").select("slice", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("slice").count().agg(F.min("count")).first()[0] == spark.sparkContext.defaultParallelism
