@@ -93,3 +93,17 @@ def test_jobs_fit_full_models(spark, data_root, monkeypatch, job, fits):
         assert presets == models.sample_presets(15, space=models.SEARCH_SPACE)
     else:
         assert all(p in models.PRESETS.values() and (p.trees, p.depth) == (300, 8) for p in presets)
+
+
+def test_histories_are_split_without_being_sorted(spark):
+    seqs = spark.range(40).selectExpr("id AS Patient_ID", "1L AS ICULOS", "id AS csv_index", "cast(id % 2 as int) AS label",
+                                      "array(array(cast(id as double))) AS seq")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frames, weight = training._sequence_frames(seqs)
+        plan = frames["train"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert weight == 1.0 and sum(f.count() for f in frames.values()) == 40
