@@ -98,6 +98,27 @@ def test_growth_in_one_task_reads_only_the_smaller_children(monkeypatch):
         assert a.value == pytest.approx(b.value) and a.cover.tolist() == b.cover.tolist()
 
 
+def test_filled_gaps_of_scaled_inputs_have_a_bin_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "FEW_ROWS", 1000)
+    rng = np.random.default_rng(1)
+    known = rng.random(6000) < 0.1
+    x = (np.where(known, rng.normal(5, 1, 6000), 0.0) - 0.5) / 1.5  # a gap is -1/3 after scaling
+    df = spark.createDataFrame([(float(v), float(i % 2)) for i, v in enumerate(x)], "a double, b double").repartition(3)
+    bins = boosting.fit_bins(df, ["a", "b"])
+    sizes = np.bincount(np.searchsorted(bins.edges[0], x))
+    assert sizes[bins.usual[0]] == (~known).sum() and bins.common[0] == x[~known][0]
+    assert len(sizes) > 55 and np.delete(sizes, bins.usual[0]).max() <= 12  # the others are dealt evenly
+    assert {float(np.searchsorted(bins.edges[1], v)) for v in (0.0, 1.0)} == {1.0, 2.0}
+
+
+def test_tally_beyond_its_limit_keeps_frequent_values(monkeypatch):
+    monkeypatch.setattr(boosting, "TALLIED", 50)
+    values = np.r_[np.arange(1000.0), np.full(400, 333.0)]
+    found, counts = boosting.tally(values, np.ones(len(values), np.int64))
+    assert len(found) <= 50 and counts.sum() == 1400
+    assert found[counts.argmax()] == 333.0 and 401 <= counts.max() <= 430
+
+
 def test_empty_growth_is_one_leaf():
     tree, place = Growth(TreePreset(), 0, bins_of(np.zeros((3, 2)))).finish()
     assert len(tree.value) == 1 and place.tolist() == [0]
