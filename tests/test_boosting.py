@@ -131,6 +131,18 @@ def train(spark):
     return spark.createDataFrame(rows, "a double, b double, c double, d double, label double, weight double").repartition(3)
 
 
+def test_training_rows_are_computed_once(spark, train):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    models.fit_trees(train.mapInArrow(noted, train.schema), ["a", "b"], TreePreset(trees=2, depth=2))
+    assert seen.value == 600
+
+
 def test_both_layouts_grow_the_same_trees(train, monkeypatch):
     monkeypatch.setattr(boosting, "SETTLED_TREES", 2)
     presets = {"one": TreePreset(trees=3, depth=3, leaves=5), "two": TreePreset(trees=2, depth=2, feature_subset="0.5")}
